@@ -119,7 +119,8 @@ def duplicate_matches(matching: DataFrame, keys: Sequence[str] = ()) -> DataFram
 def foreign_matches(edges: DataFrame, matching: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct matched pairs that are not edges of the graph: ``(*keys, src, dst)``."""
     graph_pairs = canonical_edges(edges).distinct()
-    return orient_pairs(matching, keys).distinct().join(graph_pairs, ["src", "dst"], "left_anti")
+    foreign = orient_pairs(matching, keys).distinct().join(graph_pairs, ["src", "dst"], "left_anti")
+    return foreign.select(*keys, "src", "dst")
 
 
 def conflicting_vertices(matching: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over the edge arrival stream."""
