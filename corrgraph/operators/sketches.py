@@ -44,11 +44,14 @@ def approx_degree_quantiles(edges: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0
     ``2.3 / k**0.94``; ``k = 16384`` keeps it near 0.03 % of the vertex count.
     """
     sketch = degrees(edges).agg(F.kll_sketch_agg_bigint(F.col("degree"), k).alias("s"))
-    spark = edges.sparkSession
-    q_rows = spark.createDataFrame([(float(q),) for q in qs], "q double")
-    return sketch.crossJoin(q_rows).select(
-        "q", F.kll_sketch_get_quantile_bigint(F.col("s"), F.col("q")).cast("long").alias("degree")
-    )
+    answers = [
+        F.struct(
+            F.lit(float(q)).alias("q"),
+            F.kll_sketch_get_quantile_bigint(F.col("s"), F.lit(float(q))).cast("long").alias("degree"),
+        )
+        for q in qs
+    ]
+    return sketch.select(F.inline(F.array(*answers))).where(F.col("degree").isNotNull())
 
 
 MG_COUNTERS = 20_000

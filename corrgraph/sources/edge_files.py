@@ -21,7 +21,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     this suits uploads of moderate size. Line feeds end lines; a carriage
     return before a line feed stays in the line and is judged later.
     """
-    raw = spark.read.option("wholetext", "true").text(path).select(
+    raw = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file"), F.col("value")
     )
     body = F.regexp_replace("value", "\n\\z", "")

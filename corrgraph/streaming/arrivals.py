@@ -30,8 +30,11 @@ from pyspark.sql import functions as F
 from corrgraph.sources.tables import ARRIVAL_SCHEMA
 
 HOUR = 3600
-DELIVERY_SCHEMA = "event_id bigint, src bigint, dst bigint, event_time timestamp, ingested_at timestamp, origin string"
 EDGE_EVENT_SCHEMA = "event_id bigint, src bigint, dst bigint, event_time timestamp, ingested_at timestamp, batch_id bigint"
+MERGED_SCHEMA = "event_id bigint, src bigint, dst bigint, event_time timestamp"
+DEGREE_SCHEMA = "vertex bigint, degree bigint, batch_id bigint"
+HOURLY_SCHEMA = "hour timestamp, events bigint, incomplete bigint, late bigint, batch_id bigint"
+ALERT_SCHEMA = "vertex bigint, event_id bigint, event_time timestamp, degree bigint, batch_id bigint"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -109,7 +112,7 @@ def merge_arrivals(spark: SparkSession, arrivals: DataFrame, target: str) -> Dat
     present = None
     for path in (target, quarantine):
         if _exists(spark, path):
-            ids = spark.read.parquet(path).select("event_id")
+            ids = spark.read.schema("event_id bigint").parquet(path).select("event_id")
             present = ids if present is None else present.unionByName(ids)
     new = first if present is None else first.join(present, "event_id", "left_anti")
     new = new.cache()
@@ -118,7 +121,7 @@ def merge_arrivals(spark: SparkSession, arrivals: DataFrame, target: str) -> Dat
         quarantine
     )
     new.unpersist()
-    return spark.read.parquet(target).select("event_id", "src", "dst", "event_time")
+    return spark.read.schema(MERGED_SCHEMA).parquet(target)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -134,7 +137,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def _stored_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    return spark.read.schema(EDGE_EVENT_SCHEMA).parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def ingest_stream(
@@ -189,7 +192,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/edges"
     if not _exists(spark, path):
         return spark.createDataFrame([], "event_id long, src long, dst long, event_time timestamp")
-    return spark.read.parquet(path).select("event_id", "src", "dst", "event_time")
+    return spark.read.schema(EDGE_EVENT_SCHEMA).parquet(path).select("event_id", "src", "dst", "event_time")
 
 
 def _stored_stream(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
@@ -222,7 +225,7 @@ def read_degrees(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/degrees"
     if not _exists(spark, path):
         return spark.createDataFrame([], "vertex long, degree long")
-    return spark.read.parquet(path).groupBy("vertex").agg(F.max("degree").alias("degree"))
+    return spark.read.schema(DEGREE_SCHEMA).parquet(path).groupBy("vertex").agg(F.max("degree").alias("degree"))
 
 
 def hourly_arrivals(spark: SparkSession, out_dir: str, allowed_seconds: int = HOUR, available_now: bool = True):
@@ -242,7 +245,7 @@ def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/hourly"
     if not _exists(spark, path):
         return spark.createDataFrame([], "hour timestamp, events long, incomplete long, late long")
-    return spark.read.parquet(path).groupBy("hour").agg(
+    return spark.read.schema(HOURLY_SCHEMA).parquet(path).groupBy("hour").agg(
         F.max("events").alias("events"), F.max("incomplete").alias("incomplete"), F.max("late").alias("late")
     )
 
@@ -303,7 +306,7 @@ def hub_alerts(spark: SparkSession, out_dir: str, limit: int = 50_000, available
         if hubs.isEmpty():
             hubs.unpersist()
             return
-        stored = spark.read.parquet(f"{out}/edges")
+        stored = spark.read.schema(EDGE_EVENT_SCHEMA).parquet(f"{out}/edges")
         found = first_crossing(stored, hubs, limit).join(hubs, "vertex")
         _write_batch(found.select("vertex", "event_id", "event_time", "degree"), alerts_path, batch_id)
         hubs.unpersist()
@@ -320,6 +323,6 @@ def read_hub_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/hub_alerts"
     if not _exists(spark, path):
         return spark.createDataFrame([], "vertex long, event_id long, event_time timestamp, degree long")
-    rows = spark.read.parquet(path)
+    rows = spark.read.schema(ALERT_SCHEMA).parquet(path)
     latest = rows.groupBy("vertex").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(latest, ["vertex", "batch_id"]).select("vertex", "event_id", "event_time", "degree")
