@@ -170,6 +170,12 @@ def refine_trace(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(res.trace, "submission_id long, sweep int, disagreements long, accepted boolean")
 
 
+def refine_trace_hub(spark: SparkSession, root: str, max_degree: int = 50_000) -> DataFrame:
+    """The hub rule's refinement log per valid clustering, as the hub job prints it."""
+    res = _refined(spark, root, "hub", max_degree)
+    return spark.createDataFrame(res.trace, "submission_id long, sweep int, disagreements long, accepted boolean")
+
+
 def duplicate_vertices(spark: SparkSession, root: str) -> DataFrame:
     return vf.duplicate_vertices(clustering_rows(spark, root), KEYS)
 
