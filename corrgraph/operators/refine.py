@@ -162,21 +162,31 @@ def refine(
     groups: DataFrame | None = None,
     start_cost: dict | None = None,
     on_sweep=None,
+    persist=None,
 ) -> RefineResult:
     """Up to ``max_sweeps`` simultaneous sweeps per key, each kept only if it strictly lowers the cost.
 
     The first rejected sweep is discarded and ends that key's run, so the
     result is the last state of the strictly improving prefix. Per sweep the
     state is checkpointed and one cost per key is collected; nothing else
-    reaches the driver. ``on_sweep(sweep, assignment, costs)`` is called after
-    every kept sweep so that a job can save its progress.
+    reaches the driver. ``on_sweep(sweep, trace)`` is called after every
+    attempted sweep so that a job can save its progress.
+    ``persist(df, name)`` materialises a state and returns a plan reading it
+    (by default a checkpoint); a job passes its own durable writer so that the
+    saved state doubles as the lineage cut.
     """
     keys = list(keys)
     if groups is None and keys:
         groups = assignment.select(*keys).distinct()
     if frozen is None and max_degree is not None:
         frozen = degrees(edges).where(F.col("degree") > F.lit(max_degree)).select("vertex")
-    current = cut_lineage(assignment.select(*keys, "vertex", "cluster"))
+    if persist is None:
+        def persist(df: DataFrame, name: str) -> DataFrame:
+            return cut_lineage(df)
+
+    current = persist(assignment.select(*keys, "vertex", "cluster"), "start") if start_cost is None else assignment.select(
+        *keys, "vertex", "cluster"
+    )
     cost = dict(start_cost) if start_cost is not None else _costs(edges, current, keys, groups)
     trace = [(*k, 0, c, True) for k, c in sorted(cost.items())]
     active = set(cost)
@@ -187,7 +197,7 @@ def refine(
             _key_frame(current.sparkSession, keys, active, groups), keys, "left_semi"
         )
         moves = propose_moves(edges, moving, rule=rule, keys=keys, frozen=frozen)
-        candidate = cut_lineage(apply_moves(moving, moves, keys))
+        candidate = persist(apply_moves(moving, moves, keys), f"sweep_{sweep}")
         cand_cost = _costs(edges, candidate, keys, _key_frame(current.sparkSession, keys, active, groups) if keys else None)
         kept = {k for k in active if cand_cost.get(k, 0) < cost[k]}
         for k in sorted(active):
@@ -197,15 +207,16 @@ def refine(
                 current = candidate
             else:
                 kept_frame = _key_frame(current.sparkSession, keys, kept, groups)
-                current = cut_lineage(
+                current = persist(
                     current.join(kept_frame, keys, "left_anti").unionByName(
                         candidate.join(kept_frame, keys, "left_semi")
-                    )
+                    ),
+                    f"merged_{sweep}",
                 )
             for k in kept:
                 cost[k] = cand_cost.get(k, 0)
-            if on_sweep is not None:
-                on_sweep(sweep, current, dict(cost))
+        if on_sweep is not None:
+            on_sweep(sweep, trace)
         active = kept
     return RefineResult(current, trace)
 

@@ -27,6 +27,7 @@ from corrgraph.operators.refine import refine
 from corrgraph.operators.scoring import disagreements
 from corrgraph.operators.seeding import DEFAULT_SEEDS, min_neighbor_starts, pick_best, score_starts
 from corrgraph.plans.state import JobState
+from corrgraph.session import path_exists
 from corrgraph.sources.tables import EDGE_SCHEMA
 from corrgraph.sources.text import write_clustering
 
@@ -102,8 +103,9 @@ def cluster_edges(spark: SparkSession, edges: DataFrame, out_dir: str, cfg: Clus
     """Run the job on an edge DataFrame ``(src, dst)`` and write to ``out_dir``.
 
     Writes ``<out_dir>/clustering`` (one text file of ``vertex,cluster``
-    lines sorted as text) and ``<out_dir>/report`` (JSON), and returns the
-    final assignment read back from the saved state.
+    lines sorted as text; a numbered sibling if an interrupted attempt left
+    that folder behind) and the report (JSON) under ``<out_dir>/_state``, and
+    returns the final assignment read back from the saved state.
     """
     state = JobState(spark, out_dir)
     state.check_params(asdict(cfg))
@@ -133,8 +135,13 @@ def cluster_edges(spark: SparkSession, edges: DataFrame, out_dir: str, cfg: Clus
         remaining = cfg.max_sweeps - trace[-1]["sweep"]
         offset = trace[-1]["sweep"]
 
-        def save_sweep(sweep: int, assignment: DataFrame, costs: dict) -> None:
-            state.save(f"sweep_{offset + sweep}", assignment)
+        def saved(df: DataFrame, name: str) -> DataFrame:
+            sweep = int(name.split("_")[-1]) + offset if name.startswith("sweep_") else None
+            return state.save(f"sweep_{sweep}" if sweep is not None else f"refine_{name}", df)
+
+        def log(sweep: int, rows: list) -> None:
+            done = [{"sweep": offset + s, "disagreements": c, "accepted": a} for *_, s, c, a in rows[1:]]
+            state.save_json("trace", trace + done)
 
         res = refine(
             graph,
@@ -143,7 +150,8 @@ def cluster_edges(spark: SparkSession, edges: DataFrame, out_dir: str, cfg: Clus
             max_sweeps=remaining,
             frozen=frozen,
             start_cost={(): kept[-1]["disagreements"]},
-            on_sweep=save_sweep,
+            on_sweep=log,
+            persist=saved,
         )
         for *_, sweep, cost, accepted in res.trace[1:]:
             trace.append({"sweep": offset + sweep, "disagreements": cost, "accepted": accepted})
@@ -155,9 +163,15 @@ def cluster_edges(spark: SparkSession, edges: DataFrame, out_dir: str, cfg: Clus
         state.save_json("trace", trace)
 
     final_cost = kept[-1]["disagreements"]
-    output = f"{state.out_dir}/clustering"
-    if not state.done("written"):
-        write_clustering(current, output)
+    if state.done("written"):
+        output = state.load_json("written")["output"]
+    else:
+        output = f"{state.out_dir}/clustering"
+        attempt = 1
+        while path_exists(spark, output):
+            attempt += 1
+            output = f"{state.out_dir}/clustering-{attempt}"
+        write_clustering(current, output, mode="errorifexists")
         state.save_json("written", {"output": output})
     report = {
         "seed": seed,

@@ -7,8 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corrgraph.plans.state import JobState
-from corrgraph.session import checkpoint_dir
+from corrgraph.session import checkpoint_dir, path_exists
 from corrgraph.sources import edge_files as ef
 from corrgraph.sources.tables import read_edge_lines
 
@@ -39,8 +38,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
     have verdicts.
     """
     out = out_dir.rstrip("/")
-    state = JobState(spark, out)
-    committed = spark.read.parquet(f"{out}/verdicts") if state._fs_exists(f"{out}/verdicts") else None
+    committed = spark.read.parquet(f"{out}/verdicts") if path_exists(spark, f"{out}/verdicts") else None
     new_lines = lines if committed is None else lines.join(committed.select("file"), "file", "left_anti")
     judged = ef.judged_lines(new_lines).cache()
     run = judged.select("file").distinct().agg(F.bit_xor(F.xxhash64("file")).alias("run"))
@@ -57,7 +55,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
                 .partitionBy("run").parquet(f"{out}/{name}")
             )
     judged.unpersist()
-    if not state._fs_exists(f"{out}/verdicts") or not state._fs_exists(f"{out}/edges"):
+    if not path_exists(spark, f"{out}/verdicts") or not path_exists(spark, f"{out}/edges"):
         return spark.createDataFrame([], "file string, line_no long, src long, dst long")
     runs = spark.read.parquet(f"{out}/verdicts").select("run").distinct()
     edges = spark.read.parquet(f"{out}/edges")

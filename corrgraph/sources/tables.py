@@ -33,9 +33,23 @@ def read_table(spark: SparkSession, root: str, name: str, schema: str | None = N
     return reader.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core.
+
+    A table stored in a few large row groups scans as a few tasks, and every
+    step before the first shuffle would run on those few cores. Large inputs
+    already have many splits and are left alone, so this never adds a shuffle
+    at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_edges(spark: SparkSession, root: str, name: str) -> DataFrame:
     """An edge table ``(src, dst)`` as a bag, exactly as stored."""
-    return read_table(spark, root, name, EDGE_SCHEMA)
+    return spread(read_table(spark, root, name, EDGE_SCHEMA))
 
 
 def read_submissions(spark: SparkSession, root: str) -> DataFrame:

@@ -29,9 +29,9 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = True, mode: str
     ordered.write.mode(mode).text(path)
 
 
-def write_clustering(assignment: DataFrame, path: str, single_file: bool = True) -> None:
+def write_clustering(assignment: DataFrame, path: str, single_file: bool = True, mode: str = "overwrite") -> None:
     """Write ``vertex,cluster`` lines sorted as text to ``path``."""
-    write_lines(clustering_lines(assignment), path, single_file)
+    write_lines(clustering_lines(assignment), path, single_file, mode)
 
 
 def write_matching(matching: DataFrame, path: str, single_file: bool = True) -> None:

@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corrgraph.session import path_exists
 from corrgraph.sources.tables import ARRIVAL_SCHEMA
 
 HOUR = 3600
@@ -37,12 +38,6 @@ HOURLY_SCHEMA = "hour timestamp, events bigint, incomplete bigint, late bigint,
 ALERT_SCHEMA = "vertex bigint, event_id bigint, event_time timestamp, degree bigint, batch_id bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def first_deliveries(arrivals: DataFrame) -> DataFrame:
     """The earliest row of every event: ``(event_id, src, dst, event_time, ingested_at, origin)``.
 
@@ -111,7 +106,7 @@ def merge_arrivals(spark: SparkSession, arrivals: DataFrame, target: str) -> Dat
     first = first_deliveries(arrivals)
     present = None
     for path in (target, quarantine):
-        if _exists(spark, path):
+        if path_exists(spark, path):
             ids = spark.read.schema("event_id bigint").parquet(path).select("event_id")
             present = ids if present is None else present.unionByName(ids)
     new = first if present is None else first.join(present, "event_id", "left_anti")
@@ -135,7 +130,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _stored_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(EDGE_EVENT_SCHEMA).parquet(path).where(F.col("batch_id") < batch_id)
 
@@ -190,7 +185,7 @@ def ingest_stream(
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean edge table written by :func:`ingest_stream`: ``(event_id, src, dst, event_time)``."""
     path = f"{out_dir.rstrip('/')}/edges"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "event_id long, src long, dst long, event_time timestamp")
     return spark.read.schema(EDGE_EVENT_SCHEMA).parquet(path).select("event_id", "src", "dst", "event_time")
 
@@ -223,7 +218,7 @@ def running_degrees(spark: SparkSession, out_dir: str, available_now: bool = Tru
 def read_degrees(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest running degree per vertex (counts only grow, so the latest is the largest)."""
     path = f"{out_dir.rstrip('/')}/degrees"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "vertex long, degree long")
     return spark.read.schema(DEGREE_SCHEMA).parquet(path).groupBy("vertex").agg(F.max("degree").alias("degree"))
 
@@ -243,7 +238,7 @@ def hourly_arrivals(spark: SparkSession, out_dir: str, allowed_seconds: int = HO
 
 def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir.rstrip('/')}/hourly"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "hour timestamp, events long, incomplete long, late long")
     return spark.read.schema(HOURLY_SCHEMA).parquet(path).groupBy("hour").agg(
         F.max("events").alias("events"), F.max("incomplete").alias("incomplete"), F.max("late").alias("late")
@@ -321,7 +316,7 @@ def hub_alerts(spark: SparkSession, out_dir: str, limit: int = 50_000, available
 def read_hub_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Latest alert per vertex."""
     path = f"{out_dir.rstrip('/')}/hub_alerts"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "vertex long, event_id long, event_time timestamp, degree long")
     rows = spark.read.schema(ALERT_SCHEMA).parquet(path)
     latest = rows.groupBy("vertex").agg(F.max("batch_id").alias("batch_id"))
