@@ -37,33 +37,44 @@ class PivotResult:
     rounds: list[tuple[int, int, int, int]] = field(default_factory=list)
 
 
-def _keyed_vertices(edges: DataFrame, priorities: DataFrame | None, seed: int) -> DataFrame:
-    if priorities is None:
-        return vertices(edges).select("vertex", order_key(priority(seed, F.col("vertex")), F.col("vertex")).alias("key"))
-    return priorities.select("vertex", order_key(F.col("priority"), F.col("vertex")).alias("key"))
+def _keyed_vertices(edges: DataFrame, priorities: DataFrame | None, seeds) -> DataFrame:
+    """``(seed, vertex, key)`` with ``key = (priority, vertex)``, one row per vertex and seed."""
+    if priorities is not None:
+        return priorities.select(
+            F.lit(seeds[0]).cast("int").alias("seed"), "vertex",
+            order_key(F.col("priority"), F.col("vertex")).alias("key"),
+        )
+    per_seed = vertices(edges).select("vertex", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
+    return per_seed.select(
+        F.col("seed").cast("int").alias("seed"), "vertex",
+        order_key(priority(F.col("seed"), F.col("vertex")), F.col("vertex")).alias("key"),
+    )
 
 
-def pivot_clustering(
+def pivot_starts(
     edges: DataFrame,
+    seeds=(0,),
     priorities: DataFrame | None = None,
-    seed: int = 0,
     max_rounds: int = 30,
 ) -> PivotResult:
-    """Pivot clustering of the simple version of ``edges``.
+    """Pivot clustering for several seeds in one loop of rounds.
 
-    ``priorities`` is ``(vertex, priority)`` with any orderable priority (the
-    stratified order uses a struct); by default the seeded MD5 priority.
-    Vertices are all ends of ``edges``, so a vertex with only self-loops is a
-    pivot of its own. Raises :class:`RoundLimitExceeded` past ``max_rounds``.
+    Returns an assignment ``(seed, vertex, cluster)``, the pivots
+    ``(seed, vertex)`` and per-round totals over all seeds. Every seed's
+    rows move through the same joins, so ten starts cost one loop, not ten.
+    ``priorities`` (``vertex, priority``, any orderable priority) replaces the
+    seeded hash for a single start.
     """
-    keyed = cut_lineage(_keyed_vertices(edges, priorities, seed))
-    simple = simple_edges(edges)
-    adj = adjacency(simple)
-    ka = keyed.select(F.col("vertex"), F.col("key").alias("vkey"))
-    kb = keyed.select(F.col("vertex").alias("neighbor"), F.col("key").alias("nkey"))
-    keyed_adj = cut_lineage(adj.join(ka, "vertex").join(kb, "neighbor").select("vertex", "neighbor", "vkey", "nkey"))
-
-    active = keyed.select("vertex")
+    seeds = list(seeds)
+    keyed = cut_lineage(_keyed_vertices(edges, priorities, seeds))
+    adj = adjacency(simple_edges(edges))
+    ka = keyed.select("seed", "vertex", F.col("key").alias("vkey"))
+    kb = keyed.select("seed", F.col("vertex").alias("neighbor"), F.col("key").alias("nkey"))
+    keyed_adj = cut_lineage(
+        adj.join(ka, "vertex").join(kb, ["seed", "neighbor"]).select("seed", "vertex", "neighbor", "vkey", "nkey")
+    )
+
+    active = keyed.select("seed", "vertex")
     live = keyed_adj
     pivot_parts: list[DataFrame] = []
     rounds: list[tuple[int, int, int, int]] = []
@@ -73,14 +84,16 @@ def pivot_clustering(
         r += 1
         if r > max_rounds:
             raise RoundLimitExceeded(f"pivot clustering needs more than {max_rounds} rounds")
-        blocked = live.where(F.col("nkey") < F.col("vkey")).select("vertex").distinct()
-        pivots = cut_lineage(active.join(blocked, "vertex", "left_anti"))
-        claimed = live.join(pivots.withColumnRenamed("vertex", "neighbor"), "neighbor", "left_semi").select("vertex")
+        blocked = live.where(F.col("nkey") < F.col("vkey")).select("seed", "vertex").distinct()
+        pivots = cut_lineage(active.join(blocked, ["seed", "vertex"], "left_anti"))
+        claimed = live.join(
+            pivots.withColumnRenamed("vertex", "neighbor"), ["seed", "neighbor"], "left_semi"
+        ).select("seed", "vertex")
         retired = cut_lineage(pivots.unionByName(claimed).distinct())
-        active = cut_lineage(active.join(retired, "vertex", "left_anti"))
+        active = cut_lineage(active.join(retired, ["seed", "vertex"], "left_anti"))
         live = cut_lineage(
-            live.join(retired, "vertex", "left_anti").join(
-                retired.withColumnRenamed("vertex", "neighbor"), "neighbor", "left_anti"
+            live.join(retired, ["seed", "vertex"], "left_anti").join(
+                retired.withColumnRenamed("vertex", "neighbor"), ["seed", "neighbor"], "left_anti"
             )
         )
         n_pivots = pivots.count()
@@ -96,18 +109,35 @@ def pivot_clustering(
             all_pivots = all_pivots.unionByName(part)
         all_pivots = cut_lineage(all_pivots)
     else:
-        all_pivots = spark.createDataFrame([], "vertex long")
+        all_pivots = spark.createDataFrame([], "seed int, vertex long")
     members = (
-        keyed_adj.join(all_pivots.withColumnRenamed("vertex", "neighbor"), "neighbor", "left_semi")
-        .join(all_pivots, "vertex", "left_anti")
-        .groupBy("vertex")
+        keyed_adj.join(all_pivots.withColumnRenamed("vertex", "neighbor"), ["seed", "neighbor"], "left_semi")
+        .join(all_pivots, ["seed", "vertex"], "left_anti")
+        .groupBy("seed", "vertex")
         .agg(F.min(F.struct(F.col("nkey").alias("k"), F.col("neighbor").alias("id"))).alias("best"))
-        .select("vertex", F.col("best.id").alias("cluster"))
+        .select("seed", "vertex", F.col("best.id").alias("cluster"))
     )
-    own = all_pivots.select("vertex", F.col("vertex").alias("cluster"))
+    own = all_pivots.select("seed", "vertex", F.col("vertex").alias("cluster"))
     return PivotResult(members.unionByName(own), all_pivots, rounds)
 
 
+def pivot_clustering(
+    edges: DataFrame,
+    priorities: DataFrame | None = None,
+    seed: int = 0,
+    max_rounds: int = 30,
+) -> PivotResult:
+    """Pivot clustering of the simple version of ``edges``: ``(vertex, cluster)``.
+
+    ``priorities`` is ``(vertex, priority)`` with any orderable priority (the
+    stratified order uses a struct); by default the seeded MD5 priority.
+    Vertices are all ends of ``edges``, so a vertex with only self-loops is a
+    pivot of its own. Raises :class:`RoundLimitExceeded` past ``max_rounds``.
+    """
+    res = pivot_starts(edges, [seed], priorities=priorities, max_rounds=max_rounds)
+    return PivotResult(res.assignment.drop("seed"), res.pivots.drop("seed"), res.rounds)
+
+
 def pivot_rounds(edges: DataFrame, seed: int = 0, max_rounds: int = 30) -> DataFrame:
     """Per round: ``(round, pivots, retired, active_after)``."""
     res = pivot_clustering(edges, seed=seed, max_rounds=max_rounds)

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corrgraph.operators.graph import canonical_edges, hub_vertices
-from corrgraph.operators.pivot import pivot_clustering
+from corrgraph.operators.pivot import pivot_starts
 from corrgraph.operators.refine import refine
-from corrgraph.operators.scoring import disagreements
+from corrgraph.operators.scoring import cluster_count, disagreements
 from corrgraph.operators.seeding import DEFAULT_SEEDS, min_neighbor_starts, pick_best, score_starts
 from corrgraph.plans.state import JobState
 from corrgraph.session import path_exists
@@ -80,23 +80,26 @@ def _starts_one_hop(state: JobState, edges: DataFrame, cfg: ClusterConfig) -> tu
 
 
 def _starts_pivot(state: JobState, edges: DataFrame, cfg: ClusterConfig) -> tuple[int, DataFrame, int, list[dict]]:
-    costs: list[dict] = state.load_json("start_costs") if state.done("start_costs") else []
-    finished = {r["seed"] for r in costs}
-    for pos, seed in enumerate(cfg.seeds):
-        if seed in finished:
-            continue
-        step = f"start_{pos}"
-        if not state.done(step):
-            res = pivot_clustering(edges, seed=seed, max_rounds=cfg.max_rounds)
-            state.save(step, res.assignment)
-        start = state.load(step)
-        row = disagreements(edges, start).collect()[0]
-        n_clusters = start.select("cluster").distinct().count()
-        costs.append({"pos": pos, "seed": seed, "n_clusters": n_clusters, "disagreements": row["disagreements"]})
-        state.save_json("start_costs", costs)
-    costs = sorted(costs, key=lambda r: r["pos"])
+    seeds = list(cfg.seeds)
+    if not state.done("pivot_starts"):
+        state.save("pivot_starts", pivot_starts(edges, seeds, max_rounds=cfg.max_rounds).assignment)
+    starts = state.load("pivot_starts")
+    if not state.done("start_costs"):
+        cost = disagreements(edges, starts, ["seed"]).collect()
+        n = cluster_count(starts, ["seed"]).collect()
+        by_seed = {r["seed"]: r["disagreements"] for r in cost}
+        clusters = {r["seed"]: r["n_clusters"] for r in n}
+        state.save_json(
+            "start_costs",
+            [
+                {"pos": pos, "seed": s, "n_clusters": clusters.get(s, 0), "disagreements": by_seed.get(s, 0)}
+                for pos, s in enumerate(seeds)
+            ],
+        )
+    costs = sorted(state.load_json("start_costs"), key=lambda r: r["pos"])
     pos, seed = pick_best([(r["pos"], r["seed"], r["disagreements"]) for r in costs])
-    return seed, state.load(f"start_{pos}"), costs[pos]["disagreements"], costs
+    best = starts.where(F.col("seed") == seed).select("vertex", "cluster")
+    return seed, best, costs[pos]["disagreements"], costs
 
 
 def cluster_edges(spark: SparkSession, edges: DataFrame, out_dir: str, cfg: ClusterConfig = STANDARD) -> ClusterReport:

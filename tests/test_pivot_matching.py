@@ -85,3 +85,14 @@ def test_one_hop_ignores_orientation_and_repeats(spark):
     ga = sorted(tuple(r) for r in min_neighbor_clustering(a).collect())
     gb = sorted(tuple(r) for r in min_neighbor_clustering(b).collect())
     assert ga == gb
+
+
+def test_pivot_starts_for_several_seeds(spark):
+    from corrgraph.operators.pivot import pivot_starts
+
+    rows = graph(random.Random(21), 50, 120)
+    e = spark.createDataFrame(rows, "src long, dst long")
+    got = pivot_starts(e, [0, 4, 7]).assignment.collect()
+    for seed in (0, 4, 7):
+        mine = {r["vertex"]: r["cluster"] for r in got if r["seed"] == seed}
+        assert mine == sequential_pivot(rows, seed)
