@@ -41,8 +41,13 @@ def spread(df: DataFrame) -> DataFrame:
     already have many splits and are left alone, so this never adds a shuffle
     at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without a local SparkContext (Spark Connect) plan splits remotely
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
