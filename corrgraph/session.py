@@ -8,25 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Reads the SparkContext's checkpoint directory, falling back to the
-    ``spark.checkpoint.dir`` setting (and registering it with the context).
-    Iterative operators cut their lineage there every round, so it must be a
-    folder every executor can reach.
+    This is the SparkContext's checkpoint directory or the ``spark.checkpoint.dir``
+    setting. Where neither is set, a folder in the session's warehouse, which
+    every executor can reach as well, is registered with the context.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        raise RuntimeError(
-            "iterative graph operators need a shared checkpoint folder: set "
-            "spark.checkpoint.dir or call SparkContext.setCheckpointDir"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        own = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or own)
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
