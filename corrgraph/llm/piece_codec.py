@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
-KNOWN_CHUNKS, KNOWN_PAIRS = 400_000, 1_000_000
+KNOWN_CHUNKS, KNOWN_PAIRS = 300_000, 300_000
 _CHUNK = re.compile(r" +[^ ]*")
 
 
@@ -47,12 +47,17 @@ class PieceCodec(dict):
             self.surface[i] = t.encode()
         for b, i in enumerate(self.byte_ids):
             self.surface[i] = bytes([b])
-        self.automaton = ahocorasick.Automaton()
-        for i, t in self.text.items():
-            self.automaton.add_word(t, (i, len(t)))
-        self.automaton.make_automaton()
         self.fits = functools.lru_cache(KNOWN_PAIRS)(self._fits)
 
+    @functools.cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds the pieces in a chunk; decoding does without it."""
+        found = ahocorasick.Automaton()
+        for i, t in self.text.items():
+            found.add_word(t, (i, len(t)))
+        found.make_automaton()
+        return found
+
     def _fits(self, a: int, b: int) -> bool:
         """Whether merging the text of two pieces anew gives these two pieces."""
         parts = list(self.text[a] + self.text[b])
