@@ -172,6 +172,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     gone = repeated_passages(docs).where("repeated").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "stop")).alias("gone")
     )
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(gone, "doc_id", "left")
-    text = cut("text", "gone.start", "gone.stop")
-    return rows.withColumn("text", text).select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    rows = docs.select(others, "doc_id", "text").join(saved(gone), "doc_id", "left")
+    shorter = cut(F.when(F.col("gone").isNotNull(), F.col("text")), "gone.start", "gone.stop")  # only these go to Python
+    done = rows.withColumn("text", F.coalesce(shorter, "text"))
+    return done.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
