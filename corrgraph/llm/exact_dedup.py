@@ -25,11 +25,12 @@ DOC = ["id", "text_hash", "blocks"]
 
 def _documents(docs: DataFrame) -> DataFrame:
     """``(doc_id, id, text_hash, data)``: ``id`` is never null, ``text_hash`` tells apart texts under one id."""
+    text = F.coalesce("text", F.lit(""))
     return docs.select(
         "doc_id",
         F.coalesce("doc_id", F.lit(-(2**63))).alias("id"),
-        F.xxhash64("text").alias("text_hash"),
-        F.coalesce("text", F.lit("")).cast("binary").alias("data"),
+        F.xxhash64(text).alias("text_hash"),
+        text.cast("binary").alias("data"),
     )
 
 
