@@ -61,7 +61,7 @@ def _sized_links(edges: DataFrame, assignment: DataFrame, keys: Sequence[str], f
         ),
     )
     if frozen is not None:
-        ends = ends.join(F.broadcast(frozen.select("vertex")), "vertex", "left_anti")
+        ends = ends.join(frozen.select("vertex"), "vertex", "left_anti")
     return ends.groupBy(*keys, "vertex", "own", "own_size", "target", "target_size").agg(
         F.count(F.lit(1)).alias("links")
     )

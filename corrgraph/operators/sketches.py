@@ -6,13 +6,12 @@ merged in the aggregate, so memory per task is fixed by the sketch size:
 * distinct counts: HyperLogLog (``hll_sketch_agg``), relative error about
   ``1.04 / sqrt(2**lg_k)``; ``lg_k = 16`` gives 0.4 %.
 * degree quantiles: KLL (``kll_sketch_agg_bigint``) over the degree column.
-* heavy hubs: Misra-Gries frequent-item summaries of ``k`` counters, built
-  per partition over Arrow batches and merged by summing; every count is an
-  underestimate by at most ``E / (k + 1)`` for ``E`` edge ends.
+* heavy hubs: frequent items (``approx_top_k``) over the edge ends.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -54,44 +53,23 @@ def approx_degree_quantiles(edges: DataFrame, qs: Sequence[float] = (0.5, 0.9, 0
     return sketch.select(F.inline(F.array(*answers))).where(F.col("degree").isNotNull())
 
 
-MG_COUNTERS = 20_000
-
-
-def _misra_gries(batches, k: int):
-    """One partition's summary: ``(vertex, count)`` rows plus a null-vertex row holding its ends."""
-    import pandas as pd
-
-    counts = pd.Series(dtype="int64")
-    ends = 0
-    for pdf in batches:
-        ends += len(pdf)
-        counts = counts.add(pdf["vertex"].value_counts(), fill_value=0)
-        if len(counts) > k:
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts - cut
-            counts = counts[counts > 0]
-    yield pd.DataFrame(
-        {
-            "vertex": pd.array(list(counts.index.astype("int64")) + [None], dtype="Int64"),
-            "count": pd.array(list(counts.values.astype("int64")) + [ends], dtype="int64"),
-        }
-    )
-
-
-def heavy_hubs(edges: DataFrame, fraction: float = 0.001, k: int = MG_COUNTERS) -> DataFrame:
+def heavy_hubs(edges: DataFrame, fraction: float = 0.001) -> DataFrame:
     """Vertices holding at least ``fraction`` of all edge ends: ``(vertex, degree_estimate)``.
 
-    One pass over the edge ends with ``k`` counters per partition. With
-    ``k + 1 >= 20 / fraction`` the estimates are within ``fraction / 10`` of
-    the true degree times ``E``, so listing every estimate at or above
-    ``0.95 * fraction * E`` keeps every true hub and no vertex below
-    ``0.9 * fraction * E``.
+    One pass with Spark's frequent-item sketch. The sketch tracks as many vertices as
+    it takes for estimates within ``fraction / 10`` of all ends, so listing every estimate
+    of at least ``0.95 * fraction`` keeps every true hub and no vertex below ``0.9 * fraction``.
+    Spark tracks a million vertices at most, so a ``fraction`` below 0.00003 is refused.
     """
-    summaries = edge_ends(edges).mapInPandas(
-        lambda it: _misra_gries(it, k), "vertex long, count long"
+    tracked = math.ceil(0.75 * 3.5 * 10 / fraction)  # the sketch errs by 3.5 / (tracked / 0.75) of all ends
+    if tracked > 1_000_000:
+        raise ValueError(f"no sketch is exact enough for the fraction {fraction}")
+    listed = math.ceil(1.2 / fraction)
+    sketch = edge_ends(edges).agg(
+        F.expr(f"approx_top_k(vertex, {listed}, {tracked})").alias("top"), F.count(F.lit(1)).alias("ends")
+    )
+    return (
+        sketch.select(F.inline("top").alias("vertex", "degree_estimate"), "ends")
+        .where(F.col("degree_estimate") >= F.col("ends") * F.lit(0.95 * fraction))
+        .select("vertex", F.col("degree_estimate").cast("long"))
     )
-    merged = summaries.groupBy("vertex").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("vertex").isNull()).select(F.col("count").alias("ends"))
-    return merged.where(F.col("vertex").isNotNull()).crossJoin(F.broadcast(total)).where(
-        F.col("count") >= F.col("ends") * F.lit(0.95 * fraction)
-    ).select("vertex", F.col("count").alias("degree_estimate"))

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from corrgraph.session import checkpoint_dir
-from corrgraph.sources.tables import read_arrivals
+from corrgraph.sources.tables import read_arrivals, table_path
 from corrgraph.streaming import arrivals as st
 
 
@@ -37,7 +37,8 @@ def merge_edge_arrivals(spark: SparkSession, root: str, target: str | None = Non
 
 
 def _ingest(spark: SparkSession, root: str, out_dir: str) -> None:
-    st.ingest_stream(spark, root, out_dir, file_pattern="edge_arrivals.parquet").awaitTermination()
+    # the pattern finds the table as one file and as a folder of files
+    st.ingest_stream(spark, f"{table_path(root, 'edge_arrivals')}*", out_dir).awaitTermination()
 
 
 def ingest_edge_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -51,7 +52,6 @@ def stream_degrees(spark: SparkSession, root: str, out_dir: str | None = None) -
     """Running degree of every vertex over the counted events."""
     out_dir = out_dir or _folder(spark, "stream_degrees")
     _ingest(spark, root, out_dir)
-    st.running_degrees(spark, out_dir).awaitTermination()
     return st.read_degrees(spark, out_dir)
 
 
@@ -59,7 +59,6 @@ def stream_hourly_arrivals(spark: SparkSession, root: str, out_dir: str | None =
     """Events, incomplete events and late events per event-time hour."""
     out_dir = out_dir or _folder(spark, "stream_hourly_arrivals")
     _ingest(spark, root, out_dir)
-    st.hourly_arrivals(spark, out_dir).awaitTermination()
     return st.read_hourly(spark, out_dir)
 
 
@@ -67,5 +66,4 @@ def stream_hub_alerts(spark: SparkSession, root: str, out_dir: str | None = None
     """Vertices whose running degree passes the hub limit, with the event that took them over."""
     out_dir = out_dir or _folder(spark, "stream_hub_alerts")
     _ingest(spark, root, out_dir)
-    st.hub_alerts(spark, out_dir, limit).awaitTermination()
-    return st.read_hub_alerts(spark, out_dir)
+    return st.read_hub_alerts(spark, out_dir, limit)

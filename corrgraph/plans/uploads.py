@@ -58,7 +58,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFra
     if not path_exists(spark, f"{out}/verdicts") or not path_exists(spark, f"{out}/edges"):
         return spark.createDataFrame([], "file string, line_no long, src long, dst long")
     runs = spark.read.parquet(f"{out}/verdicts").select("run").distinct()
-    edges = spark.read.parquet(f"{out}/edges")
+    edges = spark.read.schema("file string, line_no long, src long, dst long, run long").parquet(f"{out}/edges")
     return edges.join(F.broadcast(runs), "run", "left_semi").select("file", "line_no", "src", "dst")
 
 

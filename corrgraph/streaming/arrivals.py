@@ -4,38 +4,37 @@ Rows arrive in ``ingested_at`` order; an event redelivered repeats its
 ``event_id``, and only its earliest delivery counts. Late events (minutes to
 days after ``event_time``) are kept and update every aggregate they touch.
 
-Stages, each a Structured Streaming query with its own checkpoint:
-
-1. :func:`ingest_stream` reads the arrivals with a declared schema and, per
-   micro-batch, keeps the earliest row of each event, drops events already
-   stored, and writes the rest to ``edges`` (both ends present, oriented) or
-   ``quarantine`` (an end missing), in a partition ``batch_id=<n>``. A replayed
-   batch rewrites its own partition, so restarts neither lose nor repeat events.
-2. :func:`running_degrees` and :func:`hourly_arrivals` aggregate the stored
-   first deliveries with streaming state (update mode); every batch appends
-   the changed rows, and readers take the latest value per key.
-3. :func:`hub_alerts` keeps running degrees and, for the vertices a batch
-   pushes (or keeps) above the limit, finds the event that first took them
-   over it in event-time order.
+:func:`ingest_stream` keeps the earliest delivery of each event in streaming state
+and writes the events that a batch changed. A batch costs only its own events. A
+replayed batch replaces its own partition or repeats rows, and the readers take the
+earliest delivery of each event, so neither restarts, nor the order of arrivals, nor
+their split into batches alter a result.
+
+The degrees, hourly counts and hub alerts are views of that table. They are right
+after every batch, also when a late event or an earlier delivery changes an hour or a
+crossing that was reported before.
 
 :func:`merge_arrivals` is the batch counterpart: an idempotent upsert of any
-set of arrivals into an edge table keyed by event.
+set of arrivals into a table keyed by event.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corrgraph.session import path_exists
 from corrgraph.sources.tables import ARRIVAL_SCHEMA
 
 HOUR = 3600
-EDGE_EVENT_SCHEMA = "event_id bigint, src bigint, dst bigint, event_time timestamp, ingested_at timestamp, batch_id bigint"
-MERGED_SCHEMA = "event_id bigint, src bigint, dst bigint, event_time timestamp"
-DEGREE_SCHEMA = "vertex bigint, degree bigint, batch_id bigint"
-HOURLY_SCHEMA = "hour timestamp, events bigint, incomplete bigint, late bigint, batch_id bigint"
-ALERT_SCHEMA = "vertex bigint, event_id bigint, event_time timestamp, degree bigint, batch_id bigint"
+DELIVERY_SCHEMA = (
+    "event_id bigint, src bigint, dst bigint, event_time timestamp, ingested_at timestamp, origin string"
+)
+
+
+def hour_of(moment: str) -> Column:
+    """The start of the UTC hour, whatever the session's time zone."""
+    return F.expr(f"timestamp_seconds(unix_seconds({moment}) - pmod(unix_seconds({moment}), {HOUR}))")
 
 
 def first_deliveries(arrivals: DataFrame) -> DataFrame:
@@ -93,89 +92,53 @@ def redeliveries(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def merge_arrivals(spark: SparkSession, arrivals: DataFrame, target: str) -> DataFrame:
-    """Upsert arrivals into the edge table at ``target`` keyed by ``event_id``; return the table.
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    """The earliest delivery of each event stored at ``path``; an absent table is empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], DELIVERY_SCHEMA)
+    return first_deliveries(spark.read.schema(DELIVERY_SCHEMA).parquet(path))
 
-    New events are inserted once, from their earliest row and oriented;
-    events already present are left unchanged; events whose earliest row
-    lacks an end go to ``<target>_quarantine`` instead. A rerun adds nothing.
-    New rows are appended as new files, so existing files are never rewritten.
-    """
-    target = target.rstrip("/")
-    quarantine = f"{target}_quarantine"
-    first = first_deliveries(arrivals)
-    present = None
-    for path in (target, quarantine):
-        if path_exists(spark, path):
-            ids = spark.read.schema("event_id bigint").parquet(path).select("event_id")
-            present = ids if present is None else present.unionByName(ids)
-    new = first if present is None else first.join(present, "event_id", "left_anti")
-    new = new.cache()
-    oriented(complete(new)).select("event_id", "src", "dst", "event_time").write.mode("append").parquet(target)
-    incomplete(new).select("event_id", "src", "dst", "event_time", "ingested_at").write.mode("append").parquet(
-        quarantine
-    )
-    new.unpersist()
-    return spark.read.schema(MERGED_SCHEMA).parquet(target)
 
+def _edges(deliveries: DataFrame) -> DataFrame:
+    return oriented(complete(deliveries)).select("event_id", "src", "dst", "event_time")
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
 
+def merge_arrivals(spark: SparkSession, arrivals: DataFrame, target: str) -> DataFrame:
+    """Upsert arrivals into the table of deliveries at ``target``; return its edges, one for each event.
 
-def _stored_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(EDGE_EVENT_SCHEMA).parquet(path).where(F.col("batch_id") < batch_id)
+    Only events that are new, or that arrived earlier than the stored delivery, add
+    rows, as new files. A rerun adds nothing, and any order and split of the
+    arrivals gives the same edges. Events whose earliest delivery lacks an end give no edge.
+    """
+    stored = _stored(spark, target).select("event_id", F.col("ingested_at").alias("known"))
+    new = first_deliveries(arrivals).join(stored, "event_id", "left").where("known is null or ingested_at < known")
+    new.drop("known").write.mode("append").parquet(target)
+    return _edges(_stored(spark, target))
 
 
 def ingest_stream(
-    spark: SparkSession,
-    source: str,
-    out_dir: str,
-    file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True
 ):
-    """Start the ingest query from arrival files in the folder ``source`` into ``out_dir``.
-
-    ``file_pattern`` (a glob on file names) picks the arrival files when the
-    folder holds others too.
+    """Start the ingest query from the arrival files at ``source``, a folder or glob, into ``out_dir``.
 
-    Writes ``<out_dir>/edges`` (``event_id, src, dst, event_time, ingested_at``
-    with ``src <= dst``) and ``<out_dir>/quarantine``; progress lives in
-    ``<out_dir>/_checkpoints/ingest``. Returns the running query.
+    Writes ``<out_dir>/deliveries``; progress and state live in ``<out_dir>/_checkpoints/ingest``.
+    Returns the running query.
     """
     out = out_dir.rstrip("/")
-    edges_path, quarantine_path = f"{out}/edges", f"{out}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = first_deliveries(batch)
-        seen = None
-        for path in (edges_path, quarantine_path):
-            before = _stored_before(spark, path, batch_id)
-            if before is not None:
-                ids = before.select("event_id")
-                seen = ids if seen is None else seen.unionByName(ids)
-        new = first if seen is None else first.join(seen, "event_id", "left_anti")
-        new = new.cache()
-        cols = ["event_id", "src", "dst", "event_time", "ingested_at"]
-        _write_batch(oriented(complete(new)).select(*cols), edges_path, batch_id)
-        _write_batch(incomplete(new).select(*cols), quarantine_path, batch_id)
-        new.unpersist()
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{out}/deliveries")
+        )
 
     reader = spark.readStream.schema(ARRIVAL_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern is not None:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    writer = reader.parquet(source).writeStream.foreachBatch(process).option(
+    writer = first_deliveries(reader.parquet(source)).writeStream.outputMode("update").foreachBatch(process).option(
         "checkpointLocation", f"{out}/_checkpoints/ingest"
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -183,66 +146,37 @@ def ingest_stream(
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean edge table written by :func:`ingest_stream`: ``(event_id, src, dst, event_time)``."""
-    path = f"{out_dir.rstrip('/')}/edges"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "event_id long, src long, dst long, event_time timestamp")
-    return spark.read.schema(EDGE_EVENT_SCHEMA).parquet(path).select("event_id", "src", "dst", "event_time")
-
-
-def _stored_stream(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    path = f"{out_dir.rstrip('/')}/{table}"
-    return spark.readStream.schema(EDGE_EVENT_SCHEMA).parquet(path)
-
-
-def _ends(events: DataFrame) -> DataFrame:
-    return events.select(F.explode(F.array("src", "dst")).alias("vertex"), "event_id", "event_time")
-
-
-def _run_updates(agg: DataFrame, path: str, checkpoint: str, available_now: bool):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, batch_id)
-
-    writer = agg.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """The clean edges of the events ingested so far: ``(event_id, src, dst, event_time)``."""
+    return _edges(_stored(spark, f"{out_dir.rstrip('/')}/deliveries"))
 
 
-def running_degrees(spark: SparkSession, out_dir: str, available_now: bool = True):
-    """Start the running-degree query over the ingested edges; state survives restarts."""
-    out = out_dir.rstrip("/")
-    agg = _ends(_stored_stream(spark, out, "edges")).groupBy("vertex").agg(F.count(F.lit(1)).alias("degree"))
-    return _run_updates(agg, f"{out}/degrees", f"{out}/_checkpoints/degrees", available_now)
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The events ingested so far whose counting delivery lacks an end."""
+    return incomplete(_stored(spark, f"{out_dir.rstrip('/')}/deliveries"))
 
 
 def read_degrees(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest running degree per vertex (counts only grow, so the latest is the largest)."""
-    path = f"{out_dir.rstrip('/')}/degrees"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "vertex long, degree long")
-    return spark.read.schema(DEGREE_SCHEMA).parquet(path).groupBy("vertex").agg(F.max("degree").alias("degree"))
+    """Running degree of each vertex: ``(vertex, degree)``."""
+    return _ends(read_ingested(spark, out_dir)).groupBy("vertex").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def hourly_arrivals(spark: SparkSession, out_dir: str, allowed_seconds: int = HOUR, available_now: bool = True):
-    """Start the per-hour counts query over all first deliveries, late ones included."""
-    out = out_dir.rstrip("/")
-    events = _stored_stream(spark, out, "edges").unionByName(_stored_stream(spark, out, "quarantine"))
+def read_hourly(spark: SparkSession, out_dir: str, allowed_seconds: int = HOUR) -> DataFrame:
+    """Events, incomplete and late ones by UTC hour of ``event_time``."""
     late = F.unix_micros("ingested_at") - F.unix_micros("event_time") > F.lit(allowed_seconds * 1_000_000)
-    agg = events.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(
+    return _stored(spark, f"{out_dir.rstrip('/')}/deliveries").groupBy(hour_of("event_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("src").isNull() | F.col("dst").isNull()).alias("incomplete"),
         F.count_if(late).alias("late"),
     )
-    return _run_updates(agg, f"{out}/hourly", f"{out}/_checkpoints/hourly", available_now)
 
 
-def read_hourly(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir.rstrip('/')}/hourly"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "hour timestamp, events long, incomplete long, late long")
-    return spark.read.schema(HOURLY_SCHEMA).parquet(path).groupBy("hour").agg(
-        F.max("events").alias("events"), F.max("incomplete").alias("incomplete"), F.max("late").alias("late")
-    )
+def read_hub_alerts(spark: SparkSession, out_dir: str, limit: int = 50_000) -> DataFrame:
+    """Vertices whose running degree is above ``limit``, each with the event that took it there."""
+    return hub_alerts_batch(read_ingested(spark, out_dir), limit)
+
+
+def _ends(events: DataFrame) -> DataFrame:
+    return events.select(F.explode(F.array("src", "dst")).alias("vertex"), "event_id", "event_time")
 
 
 def first_crossing(events: DataFrame, vertices: DataFrame, limit: int) -> DataFrame:
@@ -254,9 +188,9 @@ def first_crossing(events: DataFrame, vertices: DataFrame, limit: int) -> DataFr
     hour, and only that hour's events are ranked. Returns
     ``(vertex, event_id, event_time)``.
     """
-    ends = _ends(events).join(F.broadcast(vertices.select("vertex")), "vertex", "left_semi")
+    ends = _ends(events).join(vertices.select("vertex"), "vertex", "left_semi")
     weighted = ends.groupBy("vertex", "event_id", "event_time").agg(F.count(F.lit(1)).alias("w")).withColumn(
-        "hour", F.date_trunc("hour", "event_time")
+        "hour", hour_of("event_time")
     )
     hourly = weighted.groupBy("vertex", "hour").agg(F.sum("w").alias("hw"))
     by_hour = Window.partitionBy("vertex").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
@@ -283,41 +217,3 @@ def hub_alerts_batch(events: DataFrame, limit: int) -> DataFrame:
     return first_crossing(events, hubs, limit).join(hubs, "vertex").select(
         "vertex", "event_id", "event_time", "degree"
     )
-
-
-def hub_alerts(spark: SparkSession, out_dir: str, limit: int = 50_000, available_now: bool = True):
-    """Start the hub-alert query: running degrees, and crossing events for vertices above ``limit``.
-
-    Each batch re-derives the crossing event of the vertices it updated that
-    are above the limit (a late event can move the crossing earlier), from
-    the stored edges of all batches up to this one.
-    """
-    out = out_dir.rstrip("/")
-    agg = _ends(_stored_stream(spark, out, "edges")).groupBy("vertex").agg(F.count(F.lit(1)).alias("degree"))
-    alerts_path = f"{out}/hub_alerts"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        hubs = batch.where(F.col("degree") > limit).select("vertex", "degree").cache()
-        if hubs.isEmpty():
-            hubs.unpersist()
-            return
-        stored = spark.read.schema(EDGE_EVENT_SCHEMA).parquet(f"{out}/edges")
-        found = first_crossing(stored, hubs, limit).join(hubs, "vertex")
-        _write_batch(found.select("vertex", "event_id", "event_time", "degree"), alerts_path, batch_id)
-        hubs.unpersist()
-
-    writer = agg.writeStream.outputMode("update").foreachBatch(process).option(
-        "checkpointLocation", f"{out}/_checkpoints/hub_alerts"
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def read_hub_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest alert per vertex."""
-    path = f"{out_dir.rstrip('/')}/hub_alerts"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "vertex long, event_id long, event_time timestamp, degree long")
-    rows = spark.read.schema(ALERT_SCHEMA).parquet(path)
-    latest = rows.groupBy("vertex").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["vertex", "batch_id"]).select("vertex", "event_id", "event_time", "degree")

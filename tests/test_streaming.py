@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from corrgraph.plans import arrivals as jobs
 from corrgraph.streaming import arrivals as st
 
 T0 = dt.datetime(2026, 11, 1, 0, 0, 0)
@@ -54,14 +55,11 @@ def test_batches_and_restart_give_batch_result(spark, scratch):
     st.ingest_stream(spark, src + "/*", out, max_files_per_trigger=1).awaitTermination()
     again = sorted(tuple(r) for r in st.read_ingested(spark, out).collect())
     assert again == once
-    st.running_degrees(spark, out).awaitTermination()
     degs = {r["vertex"]: r["degree"] for r in st.read_degrees(spark, out).collect()}
     assert degs == {2: 3, 3: 2, 5: 1, 7: 2, 9: 2}
-    st.hourly_arrivals(spark, out).awaitTermination()
     hours = {r["hour"]: tuple(r)[1:] for r in st.read_hourly(spark, out).collect()}
     assert hours == {T0: (5, 1, 1), T0 + dt.timedelta(hours=1): (1, 0, 0)}
-    st.hub_alerts(spark, out, limit=2).awaitTermination()
-    alerts = {r["vertex"]: (r["event_id"], r["degree"]) for r in st.read_hub_alerts(spark, out).collect()}
+    alerts = {r["vertex"]: (r["event_id"], r["degree"]) for r in st.read_hub_alerts(spark, out, limit=2).collect()}
     assert alerts == {2: (6, 3)}
 
 
@@ -79,3 +77,35 @@ def test_hub_alerts_batch_matches_stream_definition(spark):
     got = {r["vertex"]: (r["event_id"], r["degree"]) for r in st.hub_alerts_batch(df, 1).collect()}
     assert got[2] == (2, 3)
     assert got[7] == (4, 2)
+
+
+def test_order_of_arrival_and_batches_do_not_matter(spark, scratch):
+    # the earliest delivery lacks an end and comes last
+    rows = [(1, 5, 2, at(0), at(9), "web"), (2, 3, 4, at(1), at(2), "web"), (1, None, 2, at(0), at(1), "web")]
+    for name, parts in (("split", [rows[:1], rows[1:2], rows[2:]]), ("whole", [rows])):
+        for i, part in enumerate(parts):
+            df = spark.createDataFrame(part, SCHEMA)
+            df.coalesce(1).write.parquet(f"{scratch}/{name}/in.parquet/p{i}")
+            merged = st.merge_arrivals(spark, df, f"{scratch}/{name}/merged")
+        st.ingest_stream(spark, f"{scratch}/{name}/in.parquet/*", f"{scratch}/{name}/out", max_files_per_trigger=1).awaitTermination()
+        assert [r.event_id for r in merged.collect()] == [2]
+        assert [r.event_id for r in st.read_ingested(spark, f"{scratch}/{name}/out").collect()] == [2]
+        assert [r.event_id for r in st.read_quarantine(spark, f"{scratch}/{name}/out").collect()] == [1]
+
+
+def test_a_table_in_a_folder_is_read_whole(spark, scratch):
+    spark.createDataFrame(ROWS, SCHEMA).repartition(3).write.parquet(f"{scratch}/edge_arrivals.parquet")
+    assert jobs.ingest_edge_stream(spark, scratch).count() == len(expected(spark))
+
+
+def test_hours_are_utc_in_any_session(spark, scratch):
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(f"{scratch}/edge_arrivals.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    hours = jobs.stream_hourly_arrivals(spark, scratch).selectExpr("unix_seconds(hour) as s", "events")
+    want = sorted(map(tuple, hours.collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hours = jobs.stream_hourly_arrivals(spark, scratch).selectExpr("unix_seconds(hour) as s", "events")
+        assert sorted(map(tuple, hours.collect())) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
