@@ -34,8 +34,8 @@ def vertex_mismatches(edges: DataFrame, assignment: DataFrame, keys: Sequence[st
     """Graph vertices a clustering leaves out (``missing``) and listed non-vertices (``extra``).
 
     Returns ``(*keys, vertex, side)``. The missing side needs one row per
-    (submission, graph vertex) candidate: the graph's vertices meet the
-    broadcast list of submissions, then lose the listed ones by anti-join.
+    missing vertex, so only submissions that list too few of the graph's vertices
+    meet the graph, and then lose the vertices they list by anti-join.
     """
     keys = list(keys)
     graph = vertices(edges)
@@ -43,7 +43,9 @@ def vertex_mismatches(edges: DataFrame, assignment: DataFrame, keys: Sequence[st
     extra = listed.join(graph, "vertex", "left_anti").select(*keys, "vertex", F.lit("extra").alias("side"))
     if keys:
         g = (groups if groups is not None else assignment).select(*keys).distinct()
-        candidates = graph.crossJoin(F.broadcast(g))
+        have = listed.join(graph, "vertex", "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("have"))
+        short = g.join(have, keys, "left").where(F.coalesce("have", F.lit(0)) < graph.count()).select(*keys)
+        candidates = graph.crossJoin(short)
     else:
         candidates = graph
     missing = candidates.join(listed, [*keys, "vertex"], "left_anti").select(

@@ -111,7 +111,8 @@ def cluster_edges(spark: SparkSession, edges: DataFrame, out_dir: str, cfg: Clus
     returns the final assignment read back from the saved state.
     """
     state = JobState(spark, out_dir)
-    state.check_params(asdict(cfg))
+    rows, digest = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst")).cast("decimal(38,0)"))).first()
+    state.check_params(asdict(cfg) | {"edges": [rows, str(digest)]})
     if not state.done("edges"):
         state.save("edges", canonical_edges(edges))
     graph = state.load("edges")

@@ -93,3 +93,11 @@ def test_numbered_lines_within_keys(spark):
         mine = sorted((r["line_no"], r["line"]) for r in got if r["k"] == k)
         assert [n for n, _ in mine] == list(range(1, 31))
         assert [t for _, t in mine] == sorted(t for kk, t in rows if kk == k)
+
+
+def test_stray_line_ends_make_a_number_bad(spark):
+    from corrgraph.functions.lines import line_reason
+
+    lines = ["1,2\r", "1,2\r\r", "1\r,2", "1,2\n"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert [r[0] for r in df.select(line_reason(df.line)).collect()] == [None, "bad_number", "bad_number", "bad_number"]
