@@ -14,13 +14,15 @@ a partial result.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corrgraph.functions import order_key, priority
-from corrgraph.operators.graph import adjacency, simple_edges, vertices
+from corrgraph.functions import degree_band, order_key, priority
+from corrgraph.operators.graph import degrees, simple_edges, vertices
 from corrgraph.session import cut_lineage
 
 
@@ -37,88 +39,97 @@ class PivotResult:
     rounds: list[tuple[int, int, int, int]] = field(default_factory=list)
 
 
-def _keyed_vertices(edges: DataFrame, priorities: DataFrame | None, seeds) -> DataFrame:
-    """``(seed, vertex, key)`` with ``key = (priority, vertex)``, one row per vertex and seed."""
-    if priorities is not None:
-        return priorities.select(
-            F.lit(seeds[0]).cast("int").alias("seed"), "vertex",
-            order_key(F.col("priority"), F.col("vertex")).alias("key"),
-        )
-    per_seed = vertices(edges).select("vertex", F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed"))
-    return per_seed.select(
-        F.col("seed").cast("int").alias("seed"), "vertex",
-        order_key(priority(F.col("seed"), F.col("vertex")), F.col("vertex")).alias("key"),
-    )
+def _bits(n: int) -> Column:
+    return F.lit((1 << n) - 1).cast("long")
+
+
+def _joined_bits(near: DataFrame, at_neighbors: DataFrame, bits: Column, name: str) -> DataFrame:
+    """``(vertex, name)``: ``bits`` of all neighbours found in ``at_neighbors`` (keyed by ``neighbor``), or-ed together."""
+    return near.join(at_neighbors, "neighbor").groupBy("vertex").agg(F.bit_or(bits).alias(name))
+
+
+def seeded_orders(edges: DataFrame, seeds: Sequence[int], stratified: bool = False) -> DataFrame:
+    """``(vertex, orders)``: each vertex's place in the order of every seed, by degree band first if ``stratified``."""
+    prios = [priority(s, F.col("vertex")) for s in seeds]
+    if not stratified:
+        return vertices(edges).select("vertex", F.array(*prios).alias("orders"))
+    band = degree_band(F.col("degree")).alias("band")
+    return degrees(edges).select("vertex", F.array(*[F.struct(band, p.alias("priority")) for p in prios]).alias("orders"))
 
 
 def pivot_starts(
     edges: DataFrame,
-    seeds=(0,),
-    priorities: DataFrame | None = None,
+    seeds: Sequence[int] = (0,),
+    orders: DataFrame | None = None,
     max_rounds: int = 30,
 ) -> PivotResult:
     """Pivot clustering for several seeds in one loop of rounds.
 
     Returns an assignment ``(seed, vertex, cluster)``, the pivots
-    ``(seed, vertex)`` and per-round totals over all seeds. Every seed's
-    rows move through the same joins, so ten starts cost one loop, not ten.
-    ``priorities`` (``vertex, priority``, any orderable priority) replaces the
-    seeded hash for a single start.
+    ``(seed, vertex)`` and per-round totals over all seeds. The adjacency is stored
+    once, whatever the number of seeds: bit ``i`` of a number stands for ``seeds[i]``,
+    and an edge tells for which seeds its neighbour comes first. ``orders``
+    (``vertex, orders``, one sortable value for each seed) replaces the seeded hash.
     """
     seeds = list(seeds)
-    keyed = cut_lineage(_keyed_vertices(edges, priorities, seeds))
-    adj = adjacency(simple_edges(edges))
-    ka = keyed.select("seed", "vertex", F.col("key").alias("vkey"))
-    kb = keyed.select("seed", F.col("vertex").alias("neighbor"), F.col("key").alias("nkey"))
-    keyed_adj = cut_lineage(
-        adj.join(ka, "vertex").join(kb, ["seed", "neighbor"]).select("seed", "vertex", "neighbor", "vkey", "nkey")
+    if len(seeds) > 63:
+        raise ValueError("at most 63 seeds fit in one run")
+    ranked = cut_lineage(orders if orders is not None else seeded_orders(edges, seeds))
+    a, b = ranked.toDF("src", "a"), ranked.toDF("dst", "b")
+    first = [
+        F.when(order_key(F.col("a")[i], F.col("src")) < order_key(F.col("b")[i], F.col("dst")), F.lit(1 << i)).otherwise(0)
+        for i in range(len(seeds))
+    ]
+    compared = simple_edges(edges).join(a, "src").join(b, "dst").select(
+        "src", "dst", functools.reduce(Column.bitwiseOR, first).cast("long").alias("src_first")
+    )
+    dst_first = F.col("src_first").bitwiseXOR(_bits(len(seeds)))
+    near = cut_lineage(
+        compared.select(F.inline(F.array(
+            F.struct(F.col("dst").alias("vertex"), F.col("src").alias("neighbor"), F.col("src_first").alias("earlier")),
+            F.struct(F.col("src").alias("vertex"), F.col("dst").alias("neighbor"), dst_first.alias("earlier")),
+        )))
     )
 
-    active = keyed.select("seed", "vertex")
-    live = keyed_adj
-    pivot_parts: list[DataFrame] = []
+    state = cut_lineage(ranked.select("vertex", _bits(len(seeds)).alias("active"), F.lit(0).cast("long").alias("pivot")))
     rounds: list[tuple[int, int, int, int]] = []
-    n_active = active.count()
-    r = 0
+    count = F.coalesce(F.sum(F.bit_count("active")), F.lit(0)), F.coalesce(F.sum(F.bit_count("pivot")), F.lit(0))
+    n_active, n_pivots = state.agg(*count).first()
     while n_active > 0:
-        r += 1
-        if r > max_rounds:
+        if len(rounds) == max_rounds:
             raise RoundLimitExceeded(f"pivot clustering needs more than {max_rounds} rounds")
-        blocked = live.where(F.col("nkey") < F.col("vkey")).select("seed", "vertex").distinct()
-        pivots = cut_lineage(active.join(blocked, ["seed", "vertex"], "left_anti"))
-        claimed = live.join(
-            pivots.withColumnRenamed("vertex", "neighbor"), ["seed", "neighbor"], "left_semi"
-        ).select("seed", "vertex")
-        retired = cut_lineage(pivots.unionByName(claimed).distinct())
-        active = cut_lineage(active.join(retired, ["seed", "vertex"], "left_anti"))
-        live = cut_lineage(
-            live.join(retired, ["seed", "vertex"], "left_anti").join(
-                retired.withColumnRenamed("vertex", "neighbor"), ["seed", "neighbor"], "left_anti"
-            )
+        active = state.where("active != 0").select(F.col("vertex").alias("neighbor"), "active")
+        blocked = _joined_bits(near, active, F.col("earlier").bitwiseAND(F.col("active")), "blocked")
+        chosen = cut_lineage(
+            state.join(blocked, "vertex", "left").selectExpr("vertex", "active", "pivot", "active & ~coalesce(blocked, 0L) as new")
+        )
+        new = chosen.where("new != 0").select(F.col("vertex").alias("neighbor"), "new")
+        claimed = _joined_bits(near, new, F.col("new"), "claimed")
+        state = cut_lineage(
+            chosen.join(claimed, "vertex", "left")
+            .selectExpr("vertex", "active & ~(new | coalesce(claimed, 0L)) as active", "pivot | new as pivot")
         )
-        n_pivots = pivots.count()
-        n_retired = retired.count()
-        n_active -= n_retired
-        rounds.append((r, n_pivots, n_retired, n_active))
-        pivot_parts.append(pivots)
-
-    spark = edges.sparkSession
-    if pivot_parts:
-        all_pivots = pivot_parts[0]
-        for part in pivot_parts[1:]:
-            all_pivots = all_pivots.unionByName(part)
-        all_pivots = cut_lineage(all_pivots)
-    else:
-        all_pivots = spark.createDataFrame([], "seed int, vertex long")
+        left, found = state.agg(*count).first()
+        rounds.append((len(rounds) + 1, found - n_pivots, n_active - left, left))
+        n_active, n_pivots = left, found
+
+    def per_seed(rows: DataFrame, bits: str) -> DataFrame:
+        """``rows`` once for each seed whose bit is set in ``bits``, with the seed's position ``i``."""
+        every = F.array(*[F.lit(i) for i in range(len(seeds))])
+        return rows.withColumn("i", F.explode(F.filter(every, lambda i: F.getbit(F.col(bits), i) == 1)))
+
+    seed = F.array(*[F.lit(s) for s in seeds])[F.col("i")].cast("int").alias("seed")
+    pivots = per_seed(state, "pivot").select(seed, "vertex")
+    # the pivot that claims a vertex comes before it, so later pivots needn't be looked at
+    at_pivots = state.where("pivot != 0").join(ranked, "vertex").select(F.col("vertex").alias("neighbor"), "pivot", "orders")
+    claims = near.join(at_pivots, "neighbor").withColumn("claims", F.col("earlier").bitwiseAND(F.col("pivot")))
     members = (
-        keyed_adj.join(all_pivots.withColumnRenamed("vertex", "neighbor"), ["seed", "neighbor"], "left_semi")
-        .join(all_pivots, ["seed", "vertex"], "left_anti")
-        .groupBy("seed", "vertex")
-        .agg(F.min(F.struct(F.col("nkey").alias("k"), F.col("neighbor").alias("id"))).alias("best"))
+        per_seed(claims, "claims")
+        .groupBy(seed, "vertex")
+        .agg(F.min(order_key(F.col("orders")[F.col("i")], F.col("neighbor"))).alias("best"))
         .select("seed", "vertex", F.col("best.id").alias("cluster"))
     )
-    own = all_pivots.select("seed", "vertex", F.col("vertex").alias("cluster"))
-    return PivotResult(members.unionByName(own), all_pivots, rounds)
+    return PivotResult(members.unionByName(pivots.withColumn("cluster", F.col("vertex"))), pivots, rounds)
 
 
 def pivot_clustering(
@@ -134,7 +145,8 @@ def pivot_clustering(
     Vertices are all ends of ``edges``, so a vertex with only self-loops is a
     pivot of its own. Raises :class:`RoundLimitExceeded` past ``max_rounds``.
     """
-    res = pivot_starts(edges, [seed], priorities=priorities, max_rounds=max_rounds)
+    orders = None if priorities is None else priorities.select("vertex", F.array("priority").alias("orders"))
+    res = pivot_starts(edges, [seed], orders, max_rounds)
     return PivotResult(res.assignment.drop("seed"), res.pivots.drop("seed"), res.rounds)
 
 
