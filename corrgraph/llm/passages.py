@@ -6,10 +6,11 @@ have the smallest hash is kept, so two copies of a passage of ``PASSAGE`` words
 suffix at the same word. A suffix is a hash of its core, then short codes of the
 words after it and of those before it, as far as a passage can reach.
 
-The suffixes are range-partitioned and sorted. Copies become neighbours, and each pair
-of neighbours is extended to the right and left to see how far it agrees. A passage in
-very many documents may fill several partitions. Each then hands one suffix at
-either end to a last small comparison.
+The suffixes are range-partitioned and sorted, so that copies become neighbours. Those
+with one core are extended to the right and left to see which passages they agree in. A
+passage in very many documents may fill several partitions. Each then names the passages
+at its ends once, for the smallest document that holds them, and equal names meet in a
+last aggregation.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 
 from corrgraph.llm.batches import text_slices
 from corrgraph.llm.storage import saved
-from corrgraph.llm.words import mix, span_hashes, words_of
+from corrgraph.llm.words import BASE, mix, powers, span_hashes, words_of
 
 PASSAGE, WINDOW = 50, 26
 CORE, REACH = PASSAGE - WINDOW + 1, WINDOW - 1
 SUFFIX = "core long, context binary, doc_id long, word long"
-SPAN = "doc_id long, start long, stop long, first_doc_id long, core long, context binary, word long"
+SPAN = "doc_id long, start long, stop long, first_doc_id long, passage long"
 
 
 def _over_window(pick: Callable, x: np.ndarray) -> np.ndarray:
@@ -77,16 +78,20 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """In how many leading codes the rows of two tables agree."""
-    differ = np.hstack([(a != b) | (a == 0), np.ones((len(a), 1), bool)])
-    return differ.argmax(axis=1)
+def _rows_of(variant: np.ndarray, first_row: np.ndarray, n_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(item, row)`` for every row of the variant of each item."""
+    n = n_rows[variant]
+    item = np.repeat(np.arange(len(variant)), n)
+    return item, first_row[variant][item] + np.arange(len(item)) - (np.cumsum(n) - n)[item]
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of the sorted suffixes of one partition that repeat, and a suffix for either end of the partition.
+    """Spans of the sorted suffixes of one partition that several documents hold.
 
-    A run of neighbours that agree in ``PASSAGE`` words is one passage; its smallest ``doc_id`` comes with each span.
+    Neighbours with the same core and context are one variant. The variants of a core are extended by ``a`` words
+    to the right and the rest of a passage to the left, for every ``a``, and those that agree hold the same passage.
+    Spans come with the smallest ``doc_id`` that holds them. The first and the last core may go on in
+    another partition: their passages also come one by one, named by ``passage``, for the smallest ``doc_id``.
     """
     rows = pa.Table.from_batches(batches).combine_chunks() if (batches := [b for b in batches if b.num_rows]) else None
     if rows is None:
@@ -94,34 +99,65 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n, core, ids, word = rows.num_rows, *(rows[c].to_numpy() for c in ("core", "doc_id", "word"))
     raw = rows["context"].chunk(0).buffers()[2]
     context = np.frombuffer(raw, np.uint16)[rows["context"].chunk(0).offset * 2 * REACH :][: n * 2 * REACH].reshape(n, -1)
-    same = np.flatnonzero(core[1:] == core[:-1])
-    after = _agreeing(context[same, :REACH], context[same + 1, :REACH])
-    before = _agreeing(context[same, REACH:], context[same + 1, REACH:])
-    long = after + before + CORE >= PASSAGE
-    same, after, before = same[long], after[long], before[long]
-    stop, start = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    for side in (same, same + 1):
-        np.maximum.at(stop, side, after + CORE)
-        np.maximum.at(start, side, before)
-    begins = np.ones(n, bool)
-    begins[same + 1] = False
-    runs = np.flatnonzero(begins)
-    run = np.cumsum(begins) - 1
-    low, high = np.minimum.reduceat(ids, runs), np.maximum.reduceat(ids, runs)
-    shared = (low < high)[run]
-    at = np.flatnonzero(shared)
-    yield pa.record_batch(
-        [pa.array(ids[at]), pa.array(word[at] - start[at]), pa.array(word[at] + stop[at]), pa.array(low[run[at]]),
-         pa.nulls(len(at), pa.int64()), pa.nulls(len(at), pa.binary()), pa.nulls(len(at), pa.int64())],
-        ["doc_id", "start", "stop", "first_doc_id", "core", "context", "word"],
-    )
-    ends = [int(np.flatnonzero((run == r) & (ids == low[r]))[0]) for r in sorted({0, len(runs) - 1})]
-    nothing = pa.nulls(len(ends), pa.int64())
-    edge = rows.take(ends)
-    yield pa.record_batch(
-        [edge["doc_id"].combine_chunks(), nothing, nothing, nothing, *(edge[c].combine_chunks() for c in ("core", "context", "word"))],
-        ["doc_id", "start", "stop", "first_doc_id", "core", "context", "word"],
-    )
+
+    begins = np.concatenate([[True], core[1:] != core[:-1]])
+    cores = np.flatnonzero(begins)
+    shared = np.minimum.reduceat(ids, cores) < np.maximum.reduceat(ids, cores)
+    shared[[0, -1]] = True
+    of_core = np.cumsum(begins) - 1
+    same = np.flatnonzero(~begins[1:])
+    begins[same + 1] = np.any(context[same] != context[same + 1], axis=1)
+    first_row = np.flatnonzero(begins)
+    n_rows = np.diff(first_row, append=n)
+    chosen = shared[of_core[first_row]]
+    first_row, n_rows = first_row[chosen], n_rows[chosen]
+    low, high = ids[first_row], ids[first_row + n_rows - 1]
+    at_edge = np.isin(of_core[first_row], [0, len(cores) - 1])
+
+    codes = context[first_row].astype(np.uint64)
+    after, before = codes[:, :REACH], codes[:, REACH:]
+    n_after, n_before = (after != 0).sum(axis=1), (before != 0).sum(axis=1)
+    weight = powers(BASE, REACH)
+    right, left = np.zeros(len(codes), np.uint64), (before * weight).sum(axis=1, dtype=np.uint64)
+    holder, several = np.zeros((len(codes), REACH + 1), np.int64), np.zeros((len(codes), REACH + 1), bool)
+    open_ends = []
+    for a in range(REACH + 1):
+        fits = np.flatnonzero((n_after >= a) & (n_before >= REACH - a))
+        name = mix(core[first_row[fits]].view(np.uint64) + mix(right[fits] + mix(left[fits] + np.uint64(a))))
+        order = np.argsort(name, kind="stable")
+        new = np.concatenate([[True], name[order][1:] != name[order][:-1]]) if len(order) else np.zeros(0, bool)
+        if len(order):
+            group = np.cumsum(new) - 1
+            lowest = np.minimum.reduceat(low[fits][order], np.flatnonzero(new))[group]
+            highest = np.maximum.reduceat(high[fits][order], np.flatnonzero(new))[group]
+            holder[fits[order], a], several[fits[order], a] = lowest, lowest < highest
+        mine = at_edge[fits] & (holder[fits, a] == low[fits])
+        open_ends.append((fits[mine], np.full(mine.sum(), a), name[mine]))
+        if a < REACH:
+            right = right + after[:, a] * weight[a]
+            left = left - before[:, REACH - 1 - a] * weight[REACH - 1 - a]
+
+    def spans(row: np.ndarray, least: np.ndarray, most: np.ndarray, holders: np.ndarray | None, names: np.ndarray | None):
+        nothing = pa.nulls(len(row), pa.int64())
+        return pa.record_batch(
+            [pa.array(ids[row]), pa.array(word[row] - (REACH - least)), pa.array(word[row] + CORE + most),
+             nothing if holders is None else pa.array(holders), nothing if names is None else pa.array(names.view(np.int64))],
+            ["doc_id", "start", "stop", "first_doc_id", "passage"],
+        )
+
+    changes = np.ones(holder.shape, bool)  # passages side by side with one holder make one span
+    changes[:, 1:] = (holder[:, 1:] != holder[:, :-1]) | (several[:, 1:] != several[:, :-1])
+    run = np.flatnonzero(changes)
+    last = np.append(run[1:], changes.size) - 1
+    run, last = run[several.ravel()[run]], last[several.ravel()[run]]
+    item, row = _rows_of(run // (REACH + 1), first_row, n_rows)
+    yield spans(row, (run % (REACH + 1))[item], (last % (REACH + 1))[item], holder.ravel()[run][item], None)
+
+    variant, a, name = (np.concatenate(x) for x in zip(*open_ends))
+    item, row = _rows_of(variant, first_row, n_rows)
+    lowest = ids[row] == low[variant][item]
+    item, row = item[lowest], row[lowest]
+    yield spans(row, a[item], a[item], None, name[item])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -137,9 +173,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     kept = texts.mapInArrow(_suffix_rows, SUFFIX)
     found = saved(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, SPAN))
-    ends = found.where("word is not null").select(*order)
-    across = ends.repartition(1).sortWithinPartitions(*order).mapInArrow(_compare, SPAN)
-    spans = found.unionByName(across).where("start is not null").withColumn("repeated", F.col("doc_id") != F.col("first_doc_id"))
+    edges = found.where("passage is not null")
+    holders = edges.groupBy("passage").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+    across = edges.drop("first_doc_id").join(holders.where("first_doc_id < last_doc_id").drop("last_doc_id"), "passage")
+    spans = found.where("passage is null").unionByName(across).withColumn("repeated", F.col("doc_id") != F.col("first_doc_id"))
     reached = F.expr("max(stop) over (partition by doc_id, repeated order by start rows between unbounded preceding and 1 preceding)")
     apart = spans.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
     stretch = F.expr("sum(apart) over (partition by doc_id, repeated order by start rows unbounded preceding)")

@@ -142,6 +142,39 @@ def test_shared_passages(docs, empty, texts):
     assert passages.repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_passages_whose_variants_meet(spark, partitions):
+    """Texts spliced from the same pieces agree to the left with some documents and to the right with others."""
+    rng = random.Random(3)
+    pieces = [[f"w{rng.randrange(10**6)}" for _ in range(rng.choice([12, 26, 30, 45]))] for _ in range(9)]
+    words = {i: sum(rng.choices(pieces, k=rng.randint(2, 6)), []) for i in rng.sample(range(1000), 120)}
+    windows = defaultdict(set)
+    for i, w in words.items():
+        for a in range(len(w) - 49):
+            windows[tuple(w[a : a + 50])].add(i)
+    shared, repeated = ({i: set() for i in words} for _ in range(2))
+    for i, w in words.items():
+        for a in range(len(w) - 49):
+            holders = windows[tuple(w[a : a + 50])]
+            shared[i] |= set(range(a, a + 50)) if len(holders) > 1 else set()
+            repeated[i] |= set(range(a, a + 50)) if min(holders) < i else set()
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in words.items()], "doc_id long, text string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        found = passages.repeated_passages(docs).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    got, gone = ({i: set() for i in words} for _ in range(2))
+    for r in found:
+        got[r.doc_id] |= set(range(r.start, r.stop))
+        gone[r.doc_id] |= set(range(r.start, r.stop)) if r.repeated else set()
+    assert got == shared
+    assert gone == repeated
+
+
 def test_cutting_words_keeps_the_rest_as_it_was():
     assert passages.without_words(" a  b\nc d ", [1], [3]) == " a  d "
     assert passages.without_words("a b c", [0, 1], [2, 3]) == ""
