@@ -273,3 +273,23 @@ def clustering_summary(edges: DataFrame, assignment: DataFrame, keys: Sequence[s
         F.coalesce("disagreements", F.lit(0)).cast("long").alias("disagreements"),
         (F.col("n_edges") - 2 * F.col("loops")).cast("long").alias("singleton_cost"),
     )
+
+
+def entity_accuracy(assignment: DataFrame, entities: DataFrame, keys: Sequence[str], groups: DataFrame) -> DataFrame:
+    """Pairwise precision and recall of clusterings of records against ``entities`` ``(record_id, entity_id)``.
+
+    One row for each of ``groups``. Records without a known entity don't count. Pairs are
+    counted from group sizes, so no pair of records is ever listed.
+    """
+    keys = list(keys)
+    known = assignment.join(entities.where("entity_id is not null").withColumnRenamed("record_id", "vertex"), "vertex")
+    out = groups.select(*keys)
+    of = {"same_cluster_pairs": ["cluster"], "same_entity_pairs": ["entity_id"], "shared_pairs": ["cluster", "entity_id"]}
+    for name, by in of.items():
+        sizes = known.groupBy(*keys, *by).agg(F.count(F.lit(1)).alias("n"))
+        pairs = sizes.groupBy(*keys).agg(F.sum(F.expr("n * (n - 1) div 2")).alias(name))
+        out = out.join(pairs, keys, "left").fillna(0, [name])
+    return out.select(
+        "*", F.try_divide("shared_pairs", "same_cluster_pairs").alias("precision"),
+        F.try_divide("shared_pairs", "same_entity_pairs").alias("recall"),
+    )

@@ -4,30 +4,33 @@ Variants share one parameterised job:
 
 * standard: ten one-hop starts, standard move rule, three sweeps;
 * hub: the same with the hub move rule and a degree veto (50,000);
-* pivot: ten true-pivot starts and the exact move rule (the documented method).
+* pivot: ten true-pivot starts and the exact move rule (the documented method);
+* auto: whichever the graph's size and skew call for, see :func:`config_for`.
 
 Every finished step is saved under the output folder (see
 :class:`~corrgraph.plans.state.JobState`); a stopped job rerun with the same
 output folder resumes from the last finished start or sweep and produces the
 same output. Run from the command line with
-``python -m corrgraph.plans.clustering_job EDGES OUT [--variant hub]``.
+``python -m corrgraph.plans.clustering_job EDGES OUT [--variant hub] [--text]``.
 """
 
 from __future__ import annotations
 
 import argparse
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corrgraph.operators.graph import canonical_edges, hub_vertices
-from corrgraph.operators.pivot import pivot_starts
+from corrgraph.operators.pivot import pivot_starts, seeded_orders
 from corrgraph.operators.refine import refine
 from corrgraph.operators.scoring import cluster_count, disagreements
 from corrgraph.operators.seeding import DEFAULT_SEEDS, min_neighbor_starts, pick_best, score_starts
 from corrgraph.plans.state import JobState
-from corrgraph.session import path_exists
+from corrgraph.plans.strategy import HUB_LIMIT, SPARSE_EDGES, choose_strategy
+from corrgraph.session import cut_lineage, path_exists
+from corrgraph.sources.edge_files import accepted_edges, file_verdicts, judged_lines, read_text_lines
 from corrgraph.sources.tables import EDGE_SCHEMA
 from corrgraph.sources.text import write_clustering
 
@@ -50,6 +53,18 @@ PIVOT = ClusterConfig(start="pivot", rule="exact")
 VARIANTS = {"standard": STANDARD, "hub": HUB, "pivot": PIVOT}
 
 
+def config_for(edges: DataFrame, hub_limit: int = HUB_LIMIT, sparse_edges: int = SPARSE_EDGES) -> tuple[str, ClusterConfig]:
+    """The strategy that suits the graph and its parameters.
+
+    Heavy-tailed graphs get pivot starts in stratified order and the hub move rule, which
+    leaves vertices above the limit in place. Others get the standard job, with fewer sweeps if sparse.
+    """
+    strategy, max_sweeps, max_degree = choose_strategy(edges, hub_limit, sparse_edges).first()
+    if strategy == "heavy_tail":
+        return strategy, ClusterConfig(start="stratified_pivot", rule="hub", max_sweeps=max_sweeps, max_degree=max_degree)
+    return strategy, ClusterConfig(max_sweeps=max_sweeps)
+
+
 @dataclass
 class ClusterReport:
     """What the job reports: the kept seed, every start's cost and the refinement log."""
@@ -82,7 +97,8 @@ def _starts_one_hop(state: JobState, edges: DataFrame, cfg: ClusterConfig) -> tu
 def _starts_pivot(state: JobState, edges: DataFrame, cfg: ClusterConfig) -> tuple[int, DataFrame, int, list[dict]]:
     seeds = list(cfg.seeds)
     if not state.done("pivot_starts"):
-        state.save("pivot_starts", pivot_starts(edges, seeds, max_rounds=cfg.max_rounds).assignment)
+        orders = seeded_orders(edges, seeds, stratified=cfg.start == "stratified_pivot")
+        state.save("pivot_starts", pivot_starts(edges, seeds, orders, cfg.max_rounds).assignment)
     starts = state.load("pivot_starts")
     if not state.done("start_costs"):
         cost = disagreements(edges, starts, ["seed"]).collect()
@@ -117,7 +133,7 @@ def cluster_edges(spark: SparkSession, edges: DataFrame, out_dir: str, cfg: Clus
         state.save("edges", canonical_edges(edges))
     graph = state.load("edges")
 
-    if cfg.start == "pivot":
+    if cfg.start != "one_hop":
         seed, start, start_cost, start_costs = _starts_pivot(state, graph, cfg)
     else:
         seed, start, start_cost, start_costs = _starts_one_hop(state, graph, cfg)
@@ -188,32 +204,39 @@ def cluster_edges(spark: SparkSession, edges: DataFrame, out_dir: str, cfg: Clus
     return ClusterReport(current.select("vertex", "cluster"), seed, start_costs, trace, final_cost, output)
 
 
-def cluster_graph_file(spark: SparkSession, edges_path: str, out_dir: str, cfg: ClusterConfig = STANDARD) -> ClusterReport:
-    """Run the job on a Parquet edge table read as ``src bigint, dst bigint``."""
-    edges = spark.read.schema(EDGE_SCHEMA).parquet(edges_path)
-    return cluster_edges(spark, edges, out_dir, cfg)
+def accepted_text_edges(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges of the files in ``(file, line_no, line)`` whose every line is an edge, and the verdict on each file."""
+    judged = judged_lines(lines)
+    verdicts = cut_lineage(file_verdicts(judged))
+    return accepted_edges(judged, verdicts).select("src", "dst"), verdicts
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(description="Correlation clustering of a Parquet edge table")
-    parser.add_argument("edges", help="Parquet edge table with columns src, dst")
+    parser = argparse.ArgumentParser(description="Correlation clustering of an edge table or of text edge files")
+    parser.add_argument("edges", help="Parquet edge table with columns src, dst, or text files of 'u,v' lines")
     parser.add_argument("out", help="output folder (shared storage); rerun to resume")
-    parser.add_argument("--variant", choices=sorted(VARIANTS), default="standard")
-    parser.add_argument("--max-degree", type=int, default=None)
+    parser.add_argument("--text", action="store_true", help="read text files; a file with a malformed line is left out and reported")
+    parser.add_argument("--variant", choices=[*sorted(VARIANTS), "auto"], default="standard")
+    parser.add_argument("--max-degree", type=int, default=None, help="hub limit")
     parser.add_argument("--max-sweeps", type=int, default=None)
     args = parser.parse_args(argv)
-    cfg = VARIANTS[args.variant]
-    if args.max_degree is not None or args.max_sweeps is not None:
-        cfg = ClusterConfig(
-            seeds=cfg.seeds,
-            start=cfg.start,
-            rule=cfg.rule,
-            max_sweeps=args.max_sweeps if args.max_sweeps is not None else cfg.max_sweeps,
-            max_degree=args.max_degree if args.max_degree is not None else cfg.max_degree,
-            max_rounds=cfg.max_rounds,
-        )
     spark = SparkSession.builder.appName("corrgraph-cluster").getOrCreate()
-    report = cluster_graph_file(spark, args.edges, args.out, cfg)
+    if args.text:
+        edges, verdicts = accepted_text_edges(read_text_lines(spark, args.edges))
+        for v in verdicts.where("not accepted").orderBy("file").toLocalIterator():
+            print(f"rejected {v['file']}: line {v['first_bad_line']}: {v['first_bad_reason']}")
+    else:
+        edges = spark.read.schema(EDGE_SCHEMA).parquet(args.edges)
+    if args.variant == "auto":
+        strategy, cfg = config_for(edges, args.max_degree or HUB_LIMIT)
+        print(f"strategy {strategy}")
+    else:
+        cfg = VARIANTS[args.variant]
+        if args.max_degree is not None:
+            cfg = replace(cfg, max_degree=args.max_degree)
+    if args.max_sweeps is not None:
+        cfg = replace(cfg, max_sweeps=args.max_sweeps)
+    report = cluster_edges(spark, edges, args.out, cfg)
     print(f"seed {report.seed}; disagreements {report.disagreements}; written to {report.output}")
     for t in report.trace:
         print(f"sweep {t['sweep']}: {t['disagreements']} {'kept' if t['accepted'] else 'rejected'}")

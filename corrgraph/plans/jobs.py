@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corrgraph.operators.graph import canonical_edges
+from corrgraph.operators.scoring import cluster_count, entity_accuracy
 from corrgraph.operators.verify import verify_clustering
-from corrgraph.plans.clustering_job import HUB, PIVOT, STANDARD, ClusterConfig, cluster_edges
+from corrgraph.plans.clustering_job import (
+    HUB, PIVOT, STANDARD, VARIANTS, ClusterConfig, accepted_text_edges, cluster_edges, config_for,
+)
 from corrgraph.plans.shared_graphs import raw_lineitem_graph, similar_parts_graph
+from corrgraph.plans.strategy import HUB_LIMIT, SPARSE_EDGES
 from corrgraph.session import checkpoint_dir
-from corrgraph.sources.tables import read_edges
+from corrgraph.sources.tables import read_edge_lines, read_edges, read_entities
 from corrgraph.sources.text import read_clustering
 
 
@@ -81,3 +85,40 @@ def cluster_and_verify(spark: SparkSession, root: str, out_dir: str | None = Non
         F.col("disagreements").cast("long"),
         F.lit(report.disagreements).cast("long").alias("job_disagreements"),
     )
+
+
+def cluster_graph_strategy(
+    spark: SparkSession, root: str, out_dir: str | None = None, hub_limit: int = HUB_LIMIT, sparse_edges: int = SPARSE_EDGES
+) -> DataFrame:
+    """Each edge table clustered by the strategy that suits it: ``(graph, strategy, vertex, cluster)``.
+
+    Each graph has its own folder below ``out_dir``.
+    """
+    out = out_dir or job_folder(spark, "cluster_graph_strategy")
+    parts = []
+    for name in ("social_edges", "match_edges"):
+        edges = read_edges(spark, root, name)
+        strategy, cfg = config_for(edges, hub_limit, sparse_edges)
+        found = cluster_edges(spark, edges, f"{out}/{name}", cfg).assignment
+        parts.append(found.select(F.lit(name).alias("graph"), F.lit(strategy).alias("strategy"), "vertex", "cluster"))
+    return parts[0].unionByName(parts[1])
+
+
+def cluster_edge_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The standard job on the graph of all accepted uploads; files with a malformed line add nothing."""
+    edges, _ = accepted_text_edges(read_edge_lines(spark, root))
+    return _run(spark, edges, "cluster_edge_files", STANDARD, out_dir)
+
+
+def entity_resolution_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Cost and accuracy of each clustering method on the candidate duplicate-record graph, one row per method."""
+    out = out_dir or job_folder(spark, "entity_resolution_report")
+    edges = read_edges(spark, root, "match_edges")
+    reports = {method: cluster_edges(spark, edges, f"{out}/{method}", cfg) for method, cfg in VARIANTS.items()}
+    parts = [r.assignment.withColumn("method", F.lit(method)) for method, r in reports.items()]
+    found = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    methods = spark.createDataFrame([(m, r.disagreements) for m, r in reports.items()], "method string, disagreements long")
+    accuracy = entity_accuracy(found, read_entities(spark, root), ["method"], methods.select("method"))
+    sizes = cluster_count(found, ["method"], groups=methods.select("method"))
+    columns = ["same_cluster_pairs", "same_entity_pairs", "shared_pairs", "precision", "recall"]
+    return methods.join(sizes, "method").join(accuracy, "method").select("method", "n_clusters", "disagreements", *columns)

@@ -21,7 +21,7 @@ from corrgraph.operators import verify as vf
 from corrgraph.operators.graph import canonical_edges, label_edges as _label_edges
 from corrgraph.operators.matching import greedy_matching as _greedy
 from corrgraph.session import checkpoint_dir
-from corrgraph.sources.tables import read_clusterings, read_edges, read_matchings, read_submissions, read_table
+from corrgraph.sources.tables import read_clusterings, read_edges, read_entities, read_matchings, read_submissions
 from corrgraph.sources.text import clustering_lines, numbered_lines, write_matching
 
 KEYS = ["submission_id"]
@@ -276,23 +276,6 @@ def greedy_matching(spark: SparkSession, root: str, seed: int = 0, out_dir: str
 
 
 def clustering_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    """Pairwise precision and recall of each valid clustering against the records' true entities.
-
-    Pairs are counted from group sizes, so no pair of records is ever listed.
-    """
-    edges, good, ok = _valid(spark, root)
-    entities = read_table(spark, root, "record_entities", "record_id bigint, entity_id bigint").where("entity_id is not null")
-    known = good.join(entities.withColumnRenamed("record_id", "vertex"), "vertex")
-
-    def pairs(name: str, *by: str) -> DataFrame:
-        sizes = known.groupBy(*KEYS, *by).agg(F.count(F.lit(1)).alias("n"))
-        return sizes.groupBy(*KEYS).agg(F.sum(F.expr("n * (n - 1) div 2")).alias(name))
-
-    out = ok
-    groups = {"same_cluster_pairs": ["cluster"], "same_entity_pairs": ["entity_id"], "shared_pairs": ["cluster", "entity_id"]}
-    for name, by in groups.items():
-        out = out.join(pairs(name, *by), KEYS, "left").fillna(0, [name])
-    return out.select(
-        "*", F.try_divide("shared_pairs", "same_cluster_pairs").alias("precision"),
-        F.try_divide("shared_pairs", "same_entity_pairs").alias("recall"),
-    )
+    """Pairwise precision and recall of each valid clustering against the records' true entities."""
+    _, good, ok = _valid(spark, root)
+    return sc.entity_accuracy(good, read_entities(spark, root), KEYS, ok)

@@ -56,3 +56,8 @@ def read_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def read_edge_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "edge_lines", LINE_SCHEMA)
+
+
+def read_entities(spark: SparkSession, root: str) -> DataFrame:
+    """The true entity of each record: ``(record_id, entity_id)``."""
+    return read_table(spark, root, "record_entities", "record_id bigint, entity_id bigint")
