@@ -10,7 +10,7 @@ The suffixes are range-partitioned and sorted, so that copies become neighbours.
 with one core are extended to the right and left to see which passages they agree in. A
 passage in very many documents may fill several partitions. Each then names the passages
 at its ends once, for the smallest document that holds them, and equal names meet in a
-last aggregation.
+last, small step.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corrgraph.llm.batches import text_slices
@@ -173,9 +173,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     kept = texts.mapInArrow(_suffix_rows, SUFFIX)
     found = saved(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, SPAN))
-    edges = found.where("passage is not null")
-    holders = edges.groupBy("passage").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    across = edges.drop("first_doc_id").join(holders.where("first_doc_id < last_doc_id").drop("last_doc_id"), "passage")
+    # each partition named a passage for one document, so these windows stay small however common it is
+    everywhere = Window.partitionBy("passage")
+    across = (
+        found.where("passage is not null")
+        .withColumns({"first_doc_id": F.min("doc_id").over(everywhere), "last_doc_id": F.max("doc_id").over(everywhere)})
+        .where("first_doc_id < last_doc_id")
+        .drop("last_doc_id")
+    )
     spans = found.where("passage is null").unionByName(across).withColumn("repeated", F.col("doc_id") != F.col("first_doc_id"))
     reached = F.expr("max(stop) over (partition by doc_id, repeated order by start rows between unbounded preceding and 1 preceding)")
     apart = spans.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
