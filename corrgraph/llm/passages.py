@@ -173,7 +173,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     kept = texts.mapInArrow(_suffix_rows, SUFFIX)
     found = saved(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, SPAN))
-    # each partition named a passage for one document, so these windows stay small however common it is
+    # each partition named a passage for one document only: a window holds where that document has it, not all copies
     everywhere = Window.partitionBy("passage")
     across = (
         found.where("passage is not null")
