@@ -14,11 +14,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corrgraph.operators.graph import canonical_edges, vertices
 from corrgraph.operators.scoring import cluster_count, vertex_formula_total
+from corrgraph.session import cut_lineage
+
+
+def _all_submissions(groups: DataFrame, keys: Sequence[str]) -> Column:
+    """All submissions of ``groups`` as one array."""
+    return groups.select(*keys).distinct().agg(F.collect_list(F.struct(*keys))).scalar()
+
+
+def _submissions_by_vertex(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """``(vertex, name)``: for each vertex, the array of submissions that have it in ``rows``."""
+    return rows.groupBy("vertex").agg(F.collect_set(F.struct(*keys)).alias(name))
+
+
+def _without(submissions: Column, taken: str) -> Column:
+    return F.when(F.col(taken).isNull(), submissions).otherwise(F.array_except(submissions, F.col(taken)))
 
 
 def duplicate_vertices(assignment: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -33,25 +48,20 @@ def duplicate_vertices(assignment: DataFrame, keys: Sequence[str] = ()) -> DataF
 def vertex_mismatches(edges: DataFrame, assignment: DataFrame, keys: Sequence[str] = (), groups: DataFrame | None = None) -> DataFrame:
     """Graph vertices a clustering leaves out (``missing``) and listed non-vertices (``extra``).
 
-    Returns ``(*keys, vertex, side)``. The missing side needs one row per
-    missing vertex, so only submissions that list too few of the graph's vertices
-    meet the graph, and then lose the vertices they list by anti-join.
+    Returns ``(*keys, vertex, side)``. Each vertex is read once, whatever the number of submissions.
     """
     keys = list(keys)
     graph = vertices(edges)
     listed = assignment.select(*keys, "vertex").distinct()
     extra = listed.join(graph, "vertex", "left_anti").select(*keys, "vertex", F.lit("extra").alias("side"))
     if keys:
-        g = (groups if groups is not None else assignment).select(*keys).distinct()
-        have = listed.join(graph, "vertex", "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("have"))
-        short = g.join(have, keys, "left").where(F.coalesce("have", F.lit(0)) < graph.count()).select(*keys)
-        candidates = graph.crossJoin(short)
+        lists = _submissions_by_vertex(listed, keys, "lists")
+        rest = _without(_all_submissions(groups if groups is not None else assignment, keys), "lists")
+        missing = graph.join(lists, "vertex", "left").select("vertex", F.explode(rest).alias("submission"))
+        missing = missing.select("submission.*", "vertex")
     else:
-        candidates = graph
-    missing = candidates.join(listed, [*keys, "vertex"], "left_anti").select(
-        *keys, "vertex", F.lit("missing").alias("side")
-    )
-    return missing.unionByName(extra)
+        missing = graph.join(listed, "vertex", "left_anti")
+    return missing.withColumn("side", F.lit("missing")).unionByName(extra)
 
 
 def clustering_checks(edges: DataFrame, assignment: DataFrame, keys: Sequence[str], groups: DataFrame) -> DataFrame:
@@ -93,7 +103,7 @@ def verify_clustering(edges: DataFrame, assignment: DataFrame, keys: Sequence[st
     the sum of ``(size - 1 - same) + (degree - same)``).
     """
     keys = list(keys)
-    checks = clustering_checks(edges, assignment, keys, groups)
+    checks = cut_lineage(clustering_checks(edges, assignment, keys, groups))  # one row per submission, used four times
     ok = checks.where("valid").select(*keys)
     good = assignment.join(ok, keys, "left_semi")
     n_clusters = cluster_count(good, keys, groups=ok)
@@ -165,18 +175,19 @@ def verify_matching(edges: DataFrame, matching: DataFrame, keys: Sequence[str],
 def unmatched_free_edges(edges: DataFrame, matching: DataFrame, keys: Sequence[str], valid: DataFrame) -> DataFrame:
     """Graph pairs whose two ends are both unmatched, per valid matching: ``(*keys, src, dst)``.
 
-    A matching is maximal exactly when it has no rows here. ``valid`` lists
-    the submissions to check (a broadcast list, one row per submission).
+    A matching is maximal exactly when it has no rows here. ``valid`` lists the submissions to check.
+    The graph's pairs are joined once, whatever their number.
     """
     keys = list(keys)
-    pairs = canonical_edges(edges, simple=True)
     matched = matching.join(valid.select(*keys), keys, "left_semi").select(
         *keys, F.explode(F.array("src", "dst")).alias("vertex")
-    ).distinct()
-    candidates = pairs.crossJoin(F.broadcast(valid.select(*keys).distinct()))
-    return (
-        candidates.join(matched.withColumnRenamed("vertex", "src"), [*keys, "src"], "left_anti")
-        .join(matched.withColumnRenamed("vertex", "dst"), [*keys, "dst"], "left_anti")
-        .select(*keys, "src", "dst")
     )
-
+    taken = _submissions_by_vertex(matched, keys, "taken")
+    free = (
+        canonical_edges(edges, simple=True)
+        .join(taken.select(F.col("vertex").alias("src"), F.col("taken").alias("src_taken")), "src", "left")
+        .join(taken.select(F.col("vertex").alias("dst"), F.col("taken").alias("dst_taken")), "dst", "left")
+        .withColumn("free", _without(_all_submissions(valid, keys), "src_taken"))
+        .select("src", "dst", F.explode(_without(F.col("free"), "dst_taken")).alias("submission"))
+    )
+    return free.select("submission.*", "src", "dst")

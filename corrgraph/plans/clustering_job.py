@@ -118,11 +118,13 @@ def _starts_pivot(state: JobState, edges: DataFrame, cfg: ClusterConfig) -> tupl
     return seed, best, costs[pos]["disagreements"], costs
 
 
-def cluster_edges(spark: SparkSession, edges: DataFrame, out_dir: str, cfg: ClusterConfig = STANDARD) -> ClusterReport:
+def cluster_edges(
+    spark: SparkSession, edges: DataFrame, out_dir: str, cfg: ClusterConfig = STANDARD, single_file: bool = True
+) -> ClusterReport:
     """Run the job on an edge DataFrame ``(src, dst)`` and write to ``out_dir``.
 
     Writes ``<out_dir>/clustering`` (one text file of ``vertex,cluster``
-    lines sorted as text; a numbered sibling if an interrupted attempt left
+    lines sorted as text, or sorted part files without ``single_file``; a numbered sibling if an interrupted attempt left
     that folder behind) and the report (JSON) under ``<out_dir>/_state``, and
     returns the final assignment read back from the saved state.
     """
@@ -191,7 +193,7 @@ def cluster_edges(spark: SparkSession, edges: DataFrame, out_dir: str, cfg: Clus
         while path_exists(spark, output):
             attempt += 1
             output = f"{state.out_dir}/clustering-{attempt}"
-        write_clustering(current, output, mode="errorifexists")
+        write_clustering(current, output, single_file, mode="errorifexists")
         state.save_json("written", {"output": output})
     report = {
         "seed": seed,
@@ -219,6 +221,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--variant", choices=[*sorted(VARIANTS), "auto"], default="standard")
     parser.add_argument("--max-degree", type=int, default=None, help="hub limit")
     parser.add_argument("--max-sweeps", type=int, default=None)
+    parser.add_argument("--parts", action="store_true", help="write sorted part files, in parallel, instead of one file")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("corrgraph-cluster").getOrCreate()
     if args.text:
@@ -236,7 +239,7 @@ def main(argv: list[str] | None = None) -> None:
             cfg = replace(cfg, max_degree=args.max_degree)
     if args.max_sweeps is not None:
         cfg = replace(cfg, max_sweeps=args.max_sweeps)
-    report = cluster_edges(spark, edges, args.out, cfg)
+    report = cluster_edges(spark, edges, args.out, cfg, single_file=not args.parts)
     print(f"seed {report.seed}; disagreements {report.disagreements}; written to {report.output}")
     for t in report.trace:
         print(f"sweep {t['sweep']}: {t['disagreements']} {'kept' if t['accepted'] else 'rejected'}")

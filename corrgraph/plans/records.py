@@ -20,7 +20,7 @@ from corrgraph.operators import sketches
 from corrgraph.operators import verify as vf
 from corrgraph.operators.graph import canonical_edges, label_edges as _label_edges
 from corrgraph.operators.matching import greedy_matching as _greedy
-from corrgraph.session import checkpoint_dir
+from corrgraph.session import checkpoint_dir, cut_lineage
 from corrgraph.sources.tables import read_clusterings, read_edges, read_entities, read_matchings, read_submissions
 from corrgraph.sources.text import clustering_lines, numbered_lines, write_matching
 
@@ -52,8 +52,7 @@ def _valid(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFr
     edges = record_edges(spark, root)
     rows = clustering_rows(spark, root)
     groups = submissions_of(spark, root, "clustering")
-    checks = vf.clustering_checks(edges, rows, KEYS, groups)
-    ok = checks.where("valid").select(*KEYS)
+    ok = cut_lineage(vf.clustering_checks(edges, rows, KEYS, groups).where("valid").select(*KEYS))
     return edges, rows.join(ok, KEYS, "left_semi"), ok
 
 

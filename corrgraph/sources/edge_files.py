@@ -12,23 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corrgraph.functions.lines import fields, is_number, line_reason, number, without_cr
+from corrgraph.session import cut_lineage
+from corrgraph.sources.text import number_blocks
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path``: ``(file, line_no, line)``.
 
-    Each file becomes one whole-file record so that line numbers are exact;
-    this suits uploads of moderate size. Line feeds end lines; a carriage
-    return before a line feed stays in the line and is judged later.
+    Large files are read in blocks by many tasks, and the lines stored in the checkpoint
+    folder to be numbered. Line feeds end lines; a carriage return before a line feed stays in the
+    line and is judged later.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.col("value")
-    )
-    body = F.regexp_replace("value", "\n\\z", "")
-    split = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    return raw.select("file", F.posexplode(split).alias("pos", "line")).select(
-        "file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
     )
+    return number_blocks(cut_lineage(lines), ["file"]).select("file", "line_no", "line")
 
 
 def judged_lines(lines: DataFrame) -> DataFrame:

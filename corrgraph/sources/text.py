@@ -1,9 +1,9 @@
 """Text output: ``vertex,cluster`` and ``src,dst`` lines, sorted as text.
 
 The project's clustering output is one text file of ``vertex,cluster`` lines
-ordered by the line text (so ``10,3`` precedes ``2,1``). The sort runs in
-parallel over range partitions; only the final write of the single file is
-one task, and it streams the already sorted partitions in order.
+ordered by the line text (so ``10,3`` precedes ``2,1``). One task sorts and
+writes a single file, spilling to disk as needed. For large graphs write part files instead:
+they are sorted in parallel, and in the order of their names they hold the same lines.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corrgraph.session import cut_lineage
+
 
 def clustering_lines(assignment: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``(*keys, line)`` with ``line = 'vertex,cluster'`` in plain decimal."""
@@ -23,9 +25,8 @@ def clustering_lines(assignment: DataFrame, keys: Sequence[str] = ()) -> DataFra
 
 def write_lines(lines: DataFrame, path: str, single_file: bool = True, mode: str = "overwrite") -> None:
     """Write ``(line)`` sorted as text to the folder ``path`` (one part file by default)."""
-    ordered = lines.select(F.col("line").alias("value")).orderBy("value")
-    if single_file:
-        ordered = ordered.coalesce(1)
+    values = lines.select(F.col("line").alias("value"))
+    ordered = values.repartition(1).sortWithinPartitions("value") if single_file else values.orderBy("value")
     ordered.write.mode(mode).text(path)
 
 
@@ -50,25 +51,24 @@ def read_clustering(spark: SparkSession, path: str) -> DataFrame:
     ).where(F.col("vertex").isNotNull() & F.col("cluster").isNotNull())
 
 
-def numbered_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``(*keys, line_no, line)``: each line's 1-based position in text order within its key.
+def number_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with ``line_no``, the 1-based position within ``keys``, in place of ``block`` and ``row``.
 
-    Positions come from a global range-partitioned sort: each partition ranks
-    its own rows, and per-partition counts (one small row per partition and
-    key) give the offsets, so no key's lines ever meet in one task.
+    ``row`` counts up by one within a ``block``, and blocks follow each other in their order. The
+    blocks before each one add their counts, so no key's rows ever meet in one task. ``rows`` must be
+    stored: it is read twice, and both times must see the same blocks.
     """
     keys = list(keys)
+    blocks = rows.groupBy(*keys, "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("n").over(earlier), F.lit(0)) + 1 - F.col("first")
+    numbered = rows.join(blocks.select(*keys, "block", shift.alias("shift")), [*keys, "block"])
+    return numbered.withColumn("line_no", F.col("row") + F.col("shift")).drop("block", "row", "shift")
+
+
+def numbered_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``(*keys, line_no, line)``: each line's 1-based position in text order within its key."""
     order = [*keys, "line"]
-    ranged = lines.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    local = Window.partitionBy("_part", *keys).orderBy("line")
-    ranked = ranged.withColumn("_local", F.row_number().over(local))
-    counts = ranked.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    return ranked.join(F.broadcast(offsets), ["_part", *keys]).select(
-        *keys, (F.col("_offset") + F.col("_local")).cast("long").alias("line_no"), "line"
-    )
+    ranged = lines.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = cut_lineage(ranged.withColumns({"block": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    return number_blocks(stored, keys).select(*keys, "line_no", "line")

@@ -73,6 +73,39 @@ def test_text_files_read_with_line_numbers(spark, scratch):
     assert edges == [(1, 2), (1, 3)]
 
 
+def test_large_text_files_are_split_and_numbered_through(spark, scratch):
+    folder = os.path.join(scratch, "large")
+    os.makedirs(folder)
+    texts = {"a.csv": [f"{n},{n + 1}" for n in range(3000)], "b.csv": ["", "7,8", "", "9,1"], "empty.csv": []}
+    for name, rows in texts.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("".join(f"{row}\n" for row in rows))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = ef.read_text_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, rows in texts.items():
+        mine = sorted((r["line_no"], r["line"]) for r in got if r["file"].endswith("/" + name))
+        assert mine == list(enumerate(rows, 1))
+
+
+def test_part_files_hold_the_lines_in_order(spark, scratch):
+    a = spark.range(5000).selectExpr("id as vertex", "id % 7 as cluster").repartition(5)
+    out = os.path.join(scratch, "parts")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_clustering(a, out, single_file=False)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    assert len(parts) > 1
+    found = [row for part in parts for row in open(os.path.join(out, part)).read().splitlines()]
+    assert found == sorted(f"{v},{v % 7}" for v in range(5000))
+
+
 def test_clustering_written_sorted_as_text(spark, scratch):
     a = spark.createDataFrame([(1, 5), (2, 5), (10, 7), (-3, 1)], "vertex long, cluster long")
     out = os.path.join(scratch, "c")
@@ -85,6 +118,21 @@ def test_clustering_written_sorted_as_text(spark, scratch):
     assert back == sorted(tuple(r) for r in a.collect())
 
 
+def test_line_numbers_do_not_need_shared_shuffles(spark):
+    rows = [(k, f"{v:04d}") for k in (1, 2) for v in range(500)]
+    df = spark.createDataFrame(rows, "k long, line string").repartition(7)
+    settings = {"spark.sql.exchange.reuse": "false", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = numbered_lines(df, ["k"]).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(tuple(r) for r in got) == [(k, v + 1, f"{v:04d}") for k in (1, 2) for v in range(500)]
+
+
 def test_numbered_lines_within_keys(spark):
     rows = [(k, f"{v},{v % 3}") for k in (1, 2) for v in range(30)]
     df = spark.createDataFrame(rows, "k long, line string").repartition(7)

@@ -9,7 +9,7 @@ from corrgraph.operators.graph import canonical_edges, degrees, label_edges
 from corrgraph.operators.refine import cluster_links, propose_moves
 from corrgraph.operators.scoring import cluster_report, disagreements, same_cluster_degree
 from corrgraph.operators.seeding import min_neighbor_starts, score_starts
-from corrgraph.operators.verify import clustering_checks
+from corrgraph.operators.verify import clustering_checks, unmatched_free_edges, vertex_mismatches
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -32,6 +32,7 @@ def inputs(spark):
 def test_no_python_and_no_keyless_joins(spark, inputs):
     e, a, groups = inputs
     starts = min_neighbor_starts(e, list(range(10)))
+    pairs = spark.createDataFrame([(1, 1, 2)], "sid long, src long, dst long")
     frames = {
         "degrees": degrees(e),
         "label_edges": label_edges(e, a, ["sid"]),
@@ -43,6 +44,8 @@ def test_no_python_and_no_keyless_joins(spark, inputs):
         "propose_moves_hub": propose_moves(e, a, "hub", ["sid"], max_degree=2),
         "min_neighbor_starts": starts,
         "score_starts": score_starts(e, starts, list(range(10))),
+        "vertex_mismatches": vertex_mismatches(e, a, ["sid"], groups),
+        "unmatched_free_edges": unmatched_free_edges(e, pairs, ["sid"], groups),
         "clustering_checks_keys": clustering_checks(e, a, ["sid"], groups).select("sid"),
     }
     for name, df in frames.items():
