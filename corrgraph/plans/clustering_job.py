@@ -193,7 +193,7 @@ def cluster_edges(
         while path_exists(spark, output):
             attempt += 1
             output = f"{state.out_dir}/clustering-{attempt}"
-        write_clustering(current, output, single_file, mode="errorifexists")
+        write_clustering(current, output, single_file)
         state.save_json("written", {"output": output})
     report = {
         "seed": seed,
@@ -213,6 +213,16 @@ def accepted_text_edges(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted_edges(judged, verdicts).select("src", "dst"), verdicts
 
 
+def input_edges(spark: SparkSession, path: str, text: bool) -> DataFrame:
+    """The edges of a Parquet table, or of text files; prints which text files are left out and why."""
+    if not text:
+        return spark.read.schema(EDGE_SCHEMA).parquet(path)
+    edges, verdicts = accepted_text_edges(read_text_lines(spark, path))
+    for v in verdicts.where("not accepted").orderBy("file").toLocalIterator():
+        print(f"rejected {v['file']}: line {v['first_bad_line']}: {v['first_bad_reason']}")
+    return edges
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Correlation clustering of an edge table or of text edge files")
     parser.add_argument("edges", help="Parquet edge table with columns src, dst, or text files of 'u,v' lines")
@@ -224,12 +234,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--parts", action="store_true", help="write sorted part files, in parallel, instead of one file")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("corrgraph-cluster").getOrCreate()
-    if args.text:
-        edges, verdicts = accepted_text_edges(read_text_lines(spark, args.edges))
-        for v in verdicts.where("not accepted").orderBy("file").toLocalIterator():
-            print(f"rejected {v['file']}: line {v['first_bad_line']}: {v['first_bad_reason']}")
-    else:
-        edges = spark.read.schema(EDGE_SCHEMA).parquet(args.edges)
+    edges = input_edges(spark, args.edges, args.text)
     if args.variant == "auto":
         strategy, cfg = config_for(edges, args.max_degree or HUB_LIMIT)
         print(f"strategy {strategy}")

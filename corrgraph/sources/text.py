@@ -23,16 +23,16 @@ def clustering_lines(assignment: DataFrame, keys: Sequence[str] = ()) -> DataFra
     )
 
 
-def write_lines(lines: DataFrame, path: str, single_file: bool = True, mode: str = "overwrite") -> None:
-    """Write ``(line)`` sorted as text to the folder ``path`` (one part file by default)."""
+def write_lines(lines: DataFrame, path: str, single_file: bool = True) -> None:
+    """Write ``(line)`` sorted as text to the new folder ``path`` (one part file by default)."""
     values = lines.select(F.col("line").alias("value"))
     ordered = values.repartition(1).sortWithinPartitions("value") if single_file else values.orderBy("value")
-    ordered.write.mode(mode).text(path)
+    ordered.write.text(path)
 
 
-def write_clustering(assignment: DataFrame, path: str, single_file: bool = True, mode: str = "overwrite") -> None:
+def write_clustering(assignment: DataFrame, path: str, single_file: bool = True) -> None:
     """Write ``vertex,cluster`` lines sorted as text to ``path``."""
-    write_lines(clustering_lines(assignment), path, single_file, mode)
+    write_lines(clustering_lines(assignment), path, single_file)
 
 
 def write_matching(matching: DataFrame, path: str, single_file: bool = True) -> None:
