@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from corrgraph.functions import degree_band, order_key, priority
 from corrgraph.operators.graph import adjacency, degrees, vertices
+from corrgraph.session import cut_lineage
 
 DEFAULT_SEEDS = tuple(range(10))
 
@@ -154,7 +155,7 @@ def best_of_seeds(edges: DataFrame, seeds: Sequence[int] = DEFAULT_SEEDS) -> Dat
     The per-seed costs (one row per seed) are the only values brought to the
     driver, to choose which label column to keep.
     """
-    starts = min_neighbor_starts(edges, seeds)
+    starts = cut_lineage(min_neighbor_starts(edges, seeds))
     scores = score_starts(edges, starts, seeds).select("pos", "seed", "disagreements").collect()
     pos, seed = pick_best([(r["pos"], r["seed"], r["disagreements"]) for r in scores])
     return starts.select("vertex", F.col(f"c{pos}").alias("cluster"), F.lit(seed).cast("int").alias("seed"))
