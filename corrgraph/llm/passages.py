@@ -3,11 +3,12 @@
 Only some suffixes are kept: those at minimisers, places chosen by what the text
 says there. Of any ``WINDOW`` neighbouring places the one whose next ``CORE`` words
 have the smallest hash is kept, so two copies of a passage of ``PASSAGE`` words keep a
-suffix at the same word. A suffix is a hash of its core, then short codes of the
-words after it and of those before it, as far as a passage can reach.
+suffix at the same word. First the hashes of these cores alone are sorted, to find the
+places whose core several documents hold. Only there a suffix also gets the names of all
+passages around its core: 64-bit hashes over every word of each.
 
 The suffixes are range-partitioned and sorted, so that copies become neighbours. Those
-with one core are extended to the right and left to see which passages they agree in. A
+with one core are compared by the names of their passages. A
 passage in very many documents may fill several partitions. Each then names the passages
 at its ends once, for the smallest document that holds them, and equal names meet in a
 last, small step.
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 
 from corrgraph.llm.batches import text_slices
 from corrgraph.llm.storage import saved
-from corrgraph.llm.words import BASE, mix, powers, span_hashes, words_of
+from corrgraph.llm.words import mix, span_hashes, words_of
 
 PASSAGE, WINDOW = 50, 26
 CORE, REACH = PASSAGE - WINDOW + 1, WINDOW - 1
-SUFFIX = "core long, context binary, doc_id long, word long"
+PLACE = "core long, doc_id long, word long"
+SUFFIX = "core long, names binary, doc_id long, word long"
 SPAN = "doc_id long, start long, stop long, first_doc_id long, passage long"
 
 
@@ -43,12 +45,12 @@ def _over_window(pick: Callable, x: np.ndarray) -> np.ndarray:
     return out
 
 
-def suffixes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(text, word, core, context)`` of the suffixes kept of some texts."""
+def places(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, word, core)`` of the suffixes kept of some texts."""
     words = words_of(raw, offsets, fold_case=False)
     n = len(words.hashes)
     if n < PASSAGE:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64), np.zeros((0, 2 * REACH), np.uint16)
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
     left = words.first[text + 1] - np.arange(n)  # words to the text's end
     at = np.arange(n)
@@ -56,25 +58,65 @@ def suffixes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     order = np.where(left >= CORE, mix(core), np.uint64(2**64 - 1))
     least = np.where(left >= PASSAGE, _over_window(np.minimum, order), np.uint64(0))
     at = np.flatnonzero((left >= CORE) & (order == _over_window(np.maximum, least[::-1])[::-1]))
-    codes = np.maximum(words.hashes >> np.uint64(48), np.uint64(1)).astype(np.uint16)
-    near = np.arange(REACH)
-    after, before = at[:, None] + CORE + near, at[:, None] - 1 - near
-    inside = np.hstack([after < words.first[text[at] + 1][:, None], before >= words.first[text[at]][:, None]])
-    context = np.where(inside, codes[np.clip(np.hstack([after, before]), 0, n - 1)], 0)
-    return text[at], at - words.first[text[at]], core[at], context.astype(np.uint16)
+    return text[at], at - words.first[text[at]], core[at]
+
+
+def passage_names(raw: np.ndarray, offsets: np.ndarray, text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``(text, word, core, names)`` of the suffixes at ``word`` of ``text``.
+
+    ``names[:, a]`` is a hash over all words of the passage that ends ``a`` words after the core, 0 where the text is too short.
+    """
+    words = words_of(raw, offsets, fold_case=False)
+    inside = words.first[text] + word + CORE <= words.first[text + 1]
+    text, word = text[inside], word[inside]
+    at = words.first[text] + word
+    core = span_hashes(words.hashes, at, at + CORE)
+    start = at[:, None] - REACH + np.arange(REACH + 1)
+    fits = (start >= words.first[text][:, None]) & (start + PASSAGE <= words.first[text + 1][:, None])
+    names = np.zeros(start.shape, np.uint64)
+    names[fits] = np.maximum(span_hashes(words.hashes, start[fits], start[fits] + PASSAGE), np.uint64(1))
+    return text, word, core, names
+
+
+def _place_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+        for row, raw, offsets in text_slices(batch["text"]):
+            text, word, core = places(raw, offsets)
+            yield pa.record_batch(
+                [pa.array(core.view(np.int64)), pa.array(ids[row + text], pa.int64()), pa.array(word)], ["core", "doc_id", "word"]
+            )
+
+
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those of one partition's sorted places whose core several documents hold.
+
+    The first and the last core may go on in another partition, so their places stay too.
+    """
+    rows = pa.Table.from_batches(batches).combine_chunks() if (batches := [b for b in batches if b.num_rows]) else None
+    if rows is None:
+        return
+    core, ids = rows["core"].to_numpy(), rows["doc_id"].to_numpy()
+    begins = np.concatenate([[True], core[1:] != core[:-1]])
+    cores = np.flatnonzero(begins)
+    shared = np.minimum.reduceat(ids, cores) < np.maximum.reduceat(ids, cores)
+    shared[[0, -1]] = True
+    yield from rows.select(["doc_id", "word"]).filter(pa.array(shared[np.cumsum(begins) - 1])).to_batches()
 
 
 def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for row, raw, offsets in text_slices(batch["text"]):
-            text, word, core, context = suffixes(raw, offsets)
-            contexts = pa.FixedSizeBinaryArray.from_buffers(
-                pa.binary(4 * REACH), len(text), [None, pa.py_buffer(np.ascontiguousarray(context))]
+            lists = batch["words"].slice(row, len(offsets) - 1)
+            text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            text, word, core, names = passage_names(raw, offsets, text, lists.flatten().to_numpy(zero_copy_only=False))
+            packed = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(8 * (REACH + 1)), len(text), [None, pa.py_buffer(np.ascontiguousarray(names))]
             )
             yield pa.record_batch(
-                [pa.array(core.view(np.int64)), contexts.cast(pa.binary()), pa.array(ids[row + text], pa.int64()), pa.array(word)],
-                ["core", "context", "doc_id", "word"],
+                [pa.array(core.view(np.int64)), packed.cast(pa.binary()), pa.array(ids[row + text], pa.int64()), pa.array(word)],
+                ["core", "names", "doc_id", "word"],
             )
 
 
@@ -88,8 +130,8 @@ def _rows_of(variant: np.ndarray, first_row: np.ndarray, n_rows: np.ndarray) ->
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of the sorted suffixes of one partition that several documents hold.
 
-    Neighbours with the same core and context are one variant. The variants of a core are extended by ``a`` words
-    to the right and the rest of a passage to the left, for every ``a``, and those that agree hold the same passage.
+    Neighbours with the same core and names are one variant. For every ``a``, the variants of a core whose passages
+    ending ``a`` words after it have one name hold the same passage.
     Spans come with the smallest ``doc_id`` that holds them. The first and the last core may go on in
     another partition: their passages also come one by one, named by ``passage``, for the smallest ``doc_id``.
     """
@@ -97,8 +139,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if rows is None:
         return
     n, core, ids, word = rows.num_rows, *(rows[c].to_numpy() for c in ("core", "doc_id", "word"))
-    raw = rows["context"].chunk(0).buffers()[2]
-    context = np.frombuffer(raw, np.uint16)[rows["context"].chunk(0).offset * 2 * REACH :][: n * 2 * REACH].reshape(n, -1)
+    packed = rows["names"].chunk(0)
+    names = np.frombuffer(packed.buffers()[2], np.uint64)[packed.offset * (REACH + 1) :][: n * (REACH + 1)].reshape(n, -1)
 
     begins = np.concatenate([[True], core[1:] != core[:-1]])
     cores = np.flatnonzero(begins)
@@ -106,7 +148,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shared[[0, -1]] = True
     of_core = np.cumsum(begins) - 1
     same = np.flatnonzero(~begins[1:])
-    begins[same + 1] = np.any(context[same] != context[same + 1], axis=1)
+    begins[same + 1] = np.any(names[same] != names[same + 1], axis=1)
     first_row = np.flatnonzero(begins)
     n_rows = np.diff(first_row, append=n)
     chosen = shared[of_core[first_row]]
@@ -114,16 +156,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     low, high = ids[first_row], ids[first_row + n_rows - 1]
     at_edge = np.isin(of_core[first_row], [0, len(cores) - 1])
 
-    codes = context[first_row].astype(np.uint64)
-    after, before = codes[:, :REACH], codes[:, REACH:]
-    n_after, n_before = (after != 0).sum(axis=1), (before != 0).sum(axis=1)
-    weight = powers(BASE, REACH)
-    right, left = np.zeros(len(codes), np.uint64), (before * weight).sum(axis=1, dtype=np.uint64)
-    holder, several = np.zeros((len(codes), REACH + 1), np.int64), np.zeros((len(codes), REACH + 1), bool)
+    names = names[first_row]
+    holder, several = np.zeros(names.shape, np.int64), np.zeros(names.shape, bool)
     open_ends = []
     for a in range(REACH + 1):
-        fits = np.flatnonzero((n_after >= a) & (n_before >= REACH - a))
-        name = mix(core[first_row[fits]].view(np.uint64) + mix(right[fits] + mix(left[fits] + np.uint64(a))))
+        fits = np.flatnonzero(names[:, a])
+        name = mix(names[fits, a] + mix(core[first_row[fits]].view(np.uint64) + np.uint64(a)))  # one core's passages at one place
         order = np.argsort(name, kind="stable")
         new = np.concatenate([[True], name[order][1:] != name[order][:-1]]) if len(order) else np.zeros(0, bool)
         if len(order):
@@ -133,15 +171,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             holder[fits[order], a], several[fits[order], a] = lowest, lowest < highest
         mine = at_edge[fits] & (holder[fits, a] == low[fits])
         open_ends.append((fits[mine], np.full(mine.sum(), a), name[mine]))
-        if a < REACH:
-            right = right + after[:, a] * weight[a]
-            left = left - before[:, REACH - 1 - a] * weight[REACH - 1 - a]
 
-    def spans(row: np.ndarray, least: np.ndarray, most: np.ndarray, holders: np.ndarray | None, names: np.ndarray | None):
+    def spans(row: np.ndarray, least: np.ndarray, most: np.ndarray, holders: np.ndarray | None, passage: np.ndarray | None):
         nothing = pa.nulls(len(row), pa.int64())
         return pa.record_batch(
             [pa.array(ids[row]), pa.array(word[row] - (REACH - least)), pa.array(word[row] + CORE + most),
-             nothing if holders is None else pa.array(holders), nothing if names is None else pa.array(names.view(np.int64))],
+             nothing if holders is None else pa.array(holders), nothing if passage is None else pa.array(passage.view(np.int64))],
             ["doc_id", "start", "stop", "first_doc_id", "passage"],
         )
 
@@ -169,9 +204,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     row. Words are parted by ASCII white space and compared as they are; a document's repeats of itself don't
     count, nor do null, empty and shorter texts or rows without ``doc_id``.
     """
-    order = ["core", "context", "doc_id", "word"]
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    kept = texts.mapInArrow(_suffix_rows, SUFFIX)
+    order = ["core", "doc_id", "word"]
+    cores = texts.mapInArrow(_place_rows, PLACE).repartitionByRange(*order).sortWithinPartitions(*order)
+    met = cores.mapInArrow(_met, "doc_id long, word long").groupBy("doc_id").agg(F.collect_list("word").alias("words"))
+    kept = texts.join(saved(met), "doc_id").mapInArrow(_suffix_rows, SUFFIX)
+    order = ["core", "names", "doc_id", "word"]
     found = saved(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare, SPAN))
     # each partition named a passage for one document only: a window holds where that document has it, not all copies
     everywhere = Window.partitionBy("passage")

@@ -175,6 +175,13 @@ def test_passages_whose_variants_meet(spark, partitions):
     assert gone == repeated
 
 
+def test_passages_that_differ_in_one_word_are_not_shared(spark):
+    """Made-up notices that are equal but for one word each, so that no 50 words in a row are shared."""
+    head, tail = " ".join(f"head{i}" for i in range(45)), " ".join(f"tail{i}" for i in range(10))
+    docs = spark.range(20_000).selectExpr("id as doc_id", f"concat('{head} name', id, ' {tail}') as text")
+    assert passages.repeated_passages(docs).count() == 0
+
+
 def test_cutting_words_keeps_the_rest_as_it_was():
     assert passages.without_words(" a  b\nc d ", [1], [3]) == " a  d "
     assert passages.without_words("a b c", [0, 1], [2, 3]) == ""
