@@ -185,8 +185,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     return fps.join(classes, "fp").select("doc_id", "fp", "component_id")
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, int | None]:
+    """``docs`` with numbers above every ``doc_id`` in place of null ones, and the largest ``doc_id``; None if no id is null."""
+    unnamed = saved(docs.where("doc_id is null").withColumn("doc_id", F.monotonically_increasing_id()))
+    part, place = F.shiftright("doc_id", 33), F.col("doc_id").bitwiseAND(F.lit(2**33 - 1))
+    parts, places = unnamed.agg(F.max(part) + 1, F.max(place) + 1).first()
+    if parts is None:
+        return docs, None
+    top = docs.agg(F.max(F.col("doc_id").cast("long"))).first()[0]
+    top = -1 if top is None else top
+    if top + parts * places >= 2**63:
+        raise ValueError(f"no numbers are left above doc_id {top} for the documents without one")
+    numbers = F.lit(top + 1).cast("long") + part + place * F.lit(parts)
+    return docs.where("doc_id is not null").unionByName(unnamed.withColumn("doc_id", numbers)), top
+
+
 def keep_one(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each class of near-equal texts; all columns stay."""
-    classes = near_duplicates(docs, shingle_words, max_bits)
+    """``docs`` with only the smallest ``doc_id`` of each class of near-equal texts; all columns stay.
+
+    Rows with a null ``doc_id`` come after all others: one of them stays where its class has no ``doc_id``.
+    """
+    rows, top = _numbered(docs)
+    classes = near_duplicates(rows, shingle_words, max_bits)
     stay = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(stay, "doc_id", "left_semi")
+    kept = rows.join(stay, "doc_id", "left_semi")
+    if top is None:
+        return kept
+    return kept.withColumn("doc_id", F.when(F.col("doc_id") <= top, F.col("doc_id")).cast(docs.schema["doc_id"].dataType))

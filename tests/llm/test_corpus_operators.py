@@ -108,6 +108,17 @@ def test_near_duplicates(docs, empty, texts):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_document_of_each_class_stays_even_without_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")  # made-up texts that have no words in common
+    rows = [(None, a), (7, b), (None, b), (None, c), (None, c), (3, d), (9, d)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    kept = simhash.keep_one(docs)
+    assert kept.schema["doc_id"].dataType == docs.schema["doc_id"].dataType
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, a), (7, b), (None, c), (3, d)])
+    unnamed = simhash.keep_one(docs.where("doc_id is null"))
+    assert Counter(map(tuple, unnamed.collect())) == Counter([(None, a), (None, b), (None, c)])
+
+
 def test_full_subtrees_are_split_without_losing_links(spark, monkeypatch):
     rng = random.Random(1)
     fps = []
