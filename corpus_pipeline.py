@@ -19,8 +19,14 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are more likely toxic than not."""
-    scores = toxicity.score(docs, queries.toxicity_model(spark, sf_dir))
+    """Drops documents that are more likely toxic than not.
+
+    A model without any weight, as when there are no labels to train on, can't tell texts apart: all documents stay.
+    """
+    model = queries.toxicity_model(spark, sf_dir)
+    if not len(model[0]):
+        return docs
+    scores = toxicity.score(docs, model)
     return docs.join(saved(scores.where("score >= 0.5").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
