@@ -26,7 +26,7 @@ PARTS = {
     "log(n_words)": 1.0,
     "word_chars / n_words": 0.5,
     "log1p(n_symbols / n_words)": 0.05,
-    "n_dup_lines / n_lines": 0.15,
+    "n_dup_lines / n_lines": 0.1,
     "n_repeat_words / n_words": 0.15,
 }
 NAMES = [f"x{i}" for i in range(len(PARTS))]

@@ -264,6 +264,15 @@ def test_quality_rejects_what_is_unlike_its_source(spark, empty):
     assert outliers.chi2_quantile(0.95, 5) == pytest.approx(11.0705, abs=1e-3)
 
 
+def test_quality_rejects_texts_of_mostly_repeated_lines(spark):
+    rng = random.Random(8)  # the texts are made up; in the last, two lines of three repeat an earlier one
+    say = lambda n: " ".join("".join(rng.choices("abcdefg", k=rng.randint(2, 8))) for _ in range(n))
+    rows = [(i, say(rng.randint(30, 300)), "en", "s") for i in range(400)]
+    rows.append((1000, "\n".join(f"{say(12)}\nab\ncdefg\nfgabc" for _ in range(10)), "en", "s"))
+    got = {r.doc_id: r for r in outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not got[1000].base_failed and {i for i, r in got.items() if r.kept} == set(range(400))
+
+
 def test_toxicity_learns_telling_words(spark, empty):
     rng = random.Random(7)
     say = lambda n: [rng.choice("abcdefghij") * rng.randint(1, 5) for _ in range(n)]
