@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corrgraph.llm import (
-    exact_dedup, line_dedup, outliers, packing, passages, piece_codec, simhash, token_counts, toxicity, web_archive,
+    exact_dedup, line_dedup, ngram_join, outliers, packing, passages, piece_codec, simhash, token_counts, toxicity, web_archive,
 )
 
 
@@ -25,6 +25,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return classes.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The size of each document's set of three-word shingles, and the smallest id among those that share 90 % of them."""
+    return ngram_join.similar_documents(_table(spark, root, "documents"), words_each=3, percent=90)
+
+
 def repeated_line_removal(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses because an earlier document has them, and a digest of the rest."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
