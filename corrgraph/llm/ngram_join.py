@@ -4,8 +4,9 @@ A document is its set of distinct n-grams, and two are linked if their sets have
 similarity of ``percent`` or more. All sets are put in one order, rare n-grams first. Sets that
 similar must then share one of their first few n-grams, so documents meet only there, where hardly
 any others do. Pairs that meet are dropped if their sizes differ too much, if the shared n-gram
-stands where too few can follow, or if the sets spread too differently over eight classes of
-n-grams (length, positional and suffix filter). What is left is compared in full, each pair once.
+stands where too few can follow, or if the sets spread too differently over classes of n-grams: each class
+with an n-gram more on one side tells of one that isn't shared (length, positional and suffix filter). What is
+left is compared in full, each pair once.
 
 How rare an n-gram is comes from counts over all documents in ``2**ORDER_BITS`` cells. The order only
 decides how many pairs meet, never which are linked.
@@ -31,7 +32,7 @@ from corrgraph.llm.words import mix, span_hashes, words_of
 
 ORDER_BITS, SLICE_BITS = 20, 14
 HUB_ROUNDS = 3
-NODE = ["id", "n", "pos", "spread"]
+NODE = ["id", "n", "pos", "spread", "odd_a", "odd_b"]
 
 
 def gram_sets(raw: np.ndarray, offsets: np.ndarray, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +82,10 @@ def _ceil(a: int, of: Column | np.ndarray, b: int):
 
 
 def _summaries(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """``(doc_id, text_hash, n, id, spread, prefix)`` of each row: its set's size, name, spread and first n-grams."""
+    """``(doc_id, text_hash, n, id, spread, odd_a, odd_b, prefix)`` of each row: its set's size, name, spread and first n-grams.
+
+    ``spread`` has the sizes of eight classes of n-grams, up to multiples of 256, and ``odd_a`` and ``odd_b`` tell for 128 classes if they are odd.
+    """
     rarity = _rarity(docs, words_each)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +98,8 @@ def _summaries(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(gram), dtype=np.uint64)])
                 name = mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64))
                 spread = np.bincount(text * 8 + (gram & np.uint64(7)).astype(np.int64), minlength=8 * texts).astype(np.uint8)
+                classes = np.bincount(text * 128 + (gram >> np.uint64(3) & np.uint64(127)).astype(np.int64), minlength=128 * texts)
+                odd = np.packbits((classes & 1).astype(np.uint8).reshape(-1, 128), axis=1).reshape(-1).view(np.int64).reshape(-1, 2)
                 order = np.lexsort((gram, rarity[gram >> np.uint64(64 - ORDER_BITS)], text))
                 # sets with one n-gram more are too different if the set is very small
                 length = np.where(100 * n >= percent * (n + 1), n - _ceil(percent, n, 100) + 1, 0)
@@ -101,10 +107,14 @@ def _summaries(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(length)])
                 part = batch.slice(row, texts)
                 prefix = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(gram[order][chosen].view(np.int64)))
-                columns = [part["doc_id"], part["text_hash"], pa.array(n), pa.array(name.view(np.int64)), pa.array(spread.view(np.int64)), prefix]
-                yield pa.record_batch(columns, ["doc_id", "text_hash", "n", "id", "spread", "prefix"])
+                columns = [part["doc_id"], part["text_hash"], pa.array(n), pa.array(name.view(np.int64)), pa.array(spread.view(np.int64))]
+                yield pa.record_batch(
+                    [*columns, pa.array(odd[:, 0].copy()), pa.array(odd[:, 1].copy()), prefix],
+                    ["doc_id", "text_hash", "n", "id", "spread", "odd_a", "odd_b", "prefix"],
+                )
 
-    return _named(docs).mapInArrow(run, "doc_id long, text_hash long, n long, id long, spread long, prefix array<long>")
+    schema = "doc_id long, text_hash long, n long, id long, spread long, odd_a long, odd_b long, prefix array<long>"
+    return _named(docs).mapInArrow(run, schema)
 
 
 def _named(docs: DataFrame) -> DataFrame:
@@ -119,11 +129,12 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     for k in range(0, 64, 8):
         here, there = (F.shiftright(f"{side}.spread", k).bitwiseAND(F.lit(255)) for side in (a, b))
         d = F.abs(here - there)
-        apart = apart + F.least(d, 256 - d)  # sizes are known up to multiples of 256
+        apart = apart + F.least(d, 256 - d)
+    odd = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in ("odd_a", "odd_b")), F.lit(0))
     return (
         (100 * F.least(n, m) >= percent * F.greatest(n, m))
         & (F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1) >= shared)
-        & (apart <= n + m - 2 * shared)
+        & (F.greatest(apart, odd) <= n + m - 2 * shared)
     )
 
 
@@ -139,9 +150,11 @@ def _links(docs: DataFrame, holders: DataFrame, pairs: DataFrame, words_each: in
                 yield pa.record_batch([batch["id"].slice(row, len(sets)), sets], ["id", "grams"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    held = holders.join(wanted, "id").select("id", F.col("holder.doc_id").alias("at"), F.col("holder.text_hash").alias("text_hash"))
+    held = saved(holders.join(wanted, "id").select("id", F.col("holder.doc_id").alias("at"), F.col("holder.text_hash").alias("text_hash")))
     texts = _named(docs).join(held, ["text_hash"]).where(F.col("doc_id").eqNullSafe(F.col("at"))).select("id", "text")
-    sets = saved(texts.mapInArrow(run, "id long, grams array<long>").dropDuplicates(["id"]))
+    sets = saved(texts.mapInArrow(run, "id long, grams array<long>"))
+    if sets.count() > held.count():  # some rows repeat both id and text
+        sets = saved(sets.dropDuplicates(["id"]))
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     shared, sizes = F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y")
     return both.where(shared * (100 + percent) >= sizes * percent).select("a", "b")
@@ -157,16 +170,17 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     Sets are named by 64-bit hashes.
     """
     rows = saved(_summaries(docs, words_each, percent))
-    holders = rows.where("size(prefix) > 0").groupBy("id").agg(F.min(F.struct("doc_id", "text_hash")).alias("holder"))
-    holders = saved(holders)
-    met = saved(rows.select("id", "n", "spread", F.posexplode("prefix").alias("pos", "gram")).distinct())
+    traits = [F.min(c).alias(c) for c in ("n", "spread", "odd_a", "odd_b")]  # the same in all rows of a set
+    holders = saved(rows.where("size(prefix) > 0").groupBy("id").agg(F.min(F.struct("doc_id", "text_hash")).alias("holder"), *traits))
+    met = saved(rows.select("id", F.posexplode("prefix").alias("pos", "gram")).distinct())
     roots, links = None, None
     for turn in range(HUB_ROUNDS + 1):
         group = F.coalesce("root", "id") if roots is not None else F.col("id")
         placed = met if roots is None else met.join(roots.toDF("id", "root"), "id", "left")
-        placed = placed.select("gram", *NODE, group.alias("root"))
+        placed = placed.withColumn("root", group)
         several = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
-        met = saved(placed.join(several, "gram"))
+        met = placed.join(several, "gram")
+        met = saved(met.join(holders.drop("holder"), "id") if turn == 0 else met)
         a, b = met.select("gram", F.struct(*NODE, "root").alias("a")), met.select("gram", F.struct(*NODE, "root").alias("b"))
         if turn < HUB_ROUNDS:
             b = met.groupBy("gram").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "id"), *NODE, "root")).alias("b"))
