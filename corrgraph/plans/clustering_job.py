@@ -118,6 +118,15 @@ def _starts_pivot(state: JobState, edges: DataFrame, cfg: ClusterConfig) -> tupl
     return seed, best, costs[pos]["disagreements"], costs
 
 
+def free_folder(spark: SparkSession, path: str) -> str:
+    """``path``, or a numbered sibling if an interrupted attempt left that folder behind."""
+    output, attempt = path, 1
+    while path_exists(spark, output):
+        attempt += 1
+        output = f"{path}-{attempt}"
+    return output
+
+
 def cluster_edges(
     spark: SparkSession, edges: DataFrame, out_dir: str, cfg: ClusterConfig = STANDARD, single_file: bool = True
 ) -> ClusterReport:
@@ -188,11 +197,7 @@ def cluster_edges(
     if state.done("written"):
         output = state.load_json("written")["output"]
     else:
-        output = f"{state.out_dir}/clustering"
-        attempt = 1
-        while path_exists(spark, output):
-            attempt += 1
-            output = f"{state.out_dir}/clustering-{attempt}"
+        output = free_folder(spark, f"{state.out_dir}/clustering")
         write_clustering(current, output, single_file)
         state.save_json("written", {"output": output})
     report = {

@@ -20,6 +20,7 @@ from corrgraph.operators.verify import verify_clustering
 from corrgraph.plans.clustering_job import (
     HUB, PIVOT, STANDARD, VARIANTS, ClusterConfig, accepted_text_edges, cluster_edges, config_for,
 )
+from corrgraph.plans.merging_job import cluster_and_merge
 from corrgraph.plans.shared_graphs import raw_lineitem_graph, similar_parts_graph
 from corrgraph.plans.strategy import HUB_LIMIT, SPARSE_EDGES
 from corrgraph.session import checkpoint_dir
@@ -40,6 +41,11 @@ def cluster_graph(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return _run(spark, read_edges(spark, root, "social_edges"), "cluster_graph", STANDARD, out_dir)
 
 
+def cluster_graph_merged(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Standard job on the follower graph, then loose clusters split and clusters merged while the cost falls."""
+    return cluster_and_merge(spark, read_edges(spark, root, "social_edges"), out_dir or job_folder(spark, "cluster_graph_merged"))[0]
+
+
 def cluster_graph_hub(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Hub job on the follower graph: hub move rule, vertices above degree 50,000 frozen."""
     return _run(spark, read_edges(spark, root, "social_edges"), "cluster_graph_hub", HUB, out_dir)
