@@ -18,8 +18,11 @@ from corrgraph.operators import refine as rf
 from corrgraph.operators import scoring as sc
 from corrgraph.operators import sketches
 from corrgraph.operators import verify as vf
-from corrgraph.operators.graph import canonical_edges, label_edges as _label_edges
-from corrgraph.operators.matching import greedy_matching as _greedy
+from corrgraph.operators.conflicts import disjoint_conflicts as _conflicts
+from corrgraph.operators.graph import canonical_edges, label_edges as _label_edges, simple_edges
+from corrgraph.operators.matching import greedy_matching as _greedy, large_matching as _large
+from corrgraph.operators.ordered import refine_in_order as _in_order
+from corrgraph.operators.regions import refine_regions
 from corrgraph.session import checkpoint_dir, cut_lineage
 from corrgraph.sources.tables import read_clusterings, read_edges, read_entities, read_matchings, read_submissions
 from corrgraph.sources.text import clustering_lines, numbered_lines, write_matching
@@ -175,6 +178,31 @@ def refine_trace_hub(spark: SparkSession, root: str, max_degree: int = 50_000) -
     return spark.createDataFrame(res.trace, "submission_id long, sweep int, disagreements long, accepted boolean")
 
 
+def refine_in_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid clustering after up to three sweeps that visit the vertices one after another."""
+    edges, good, ok = _valid(spark, root)
+    return _in_order(edges, good, KEYS, groups=ok).assignment
+
+
+def refine_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid clustering with each of its independent regions refined on its own."""
+    edges, good, _ = _valid(spark, root)
+    return refine_regions(edges, good, KEYS)
+
+
+def disjoint_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Conflicts of the record graph that share no pair, each costing any clustering at least 1."""
+    return _conflicts(record_edges(spark, root))
+
+
+def optimality_gap(spark: SparkSession, root: str) -> DataFrame:
+    """The cost of every valid clustering on the simple record graph, beside a bound that no clustering can cost less than."""
+    edges, good, ok = _valid(spark, root)
+    bound = F.lit(_conflicts(edges).count()).cast("long")
+    costs = sc.disagreements(simple_edges(edges), good, KEYS, groups=ok)
+    return costs.select(*KEYS, "disagreements", bound.alias("lower_bound"), F.try_divide("disagreements", bound).alias("ratio"))
+
+
 def duplicate_vertices(spark: SparkSession, root: str) -> DataFrame:
     return vf.duplicate_vertices(clustering_rows(spark, root), KEYS)
 
@@ -274,6 +302,13 @@ def greedy_matching(spark: SparkSession, root: str, seed: int = 0, out_dir: str
     return matching
 
 
+def large_matching(spark: SparkSession, root: str, seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """Matching of the record graph with at least two thirds of the largest possible size, written as one file of ``src,dst`` lines."""
+    matching = _large(read_edges(spark, root, RECORDS), seed=seed)
+    write_matching(matching, f"{out_dir or _job_folder(spark, 'large_matching')}/matching")
+    return matching
+
+
 def clustering_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise precision and recall of each valid clustering against the records' true entities."""
     _, good, ok = _valid(spark, root)
