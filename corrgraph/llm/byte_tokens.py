@@ -15,6 +15,7 @@ SPLIT_PATTERN = (
 )
 END_OF_TEXT = "<|endoftext|>"
 KNOWN_CHUNKS = 500_000
+KNOWN_LENGTH = 64
 
 # A token never reaches over a space that a visible character follows.
 _CUT = re.compile(r"(?= [!-~À-ɏ])")
@@ -28,7 +29,7 @@ def _chunks(text: str) -> list[str]:
 class ByteTokens(dict):
     """Maps a chunk of text, a word with its leading space, to its ids as 16-bit integers.
 
-    Holds up to ``KNOWN_CHUNKS`` chunks and starts anew when full.
+    Holds up to ``KNOWN_CHUNKS`` chunks of up to ``KNOWN_LENGTH`` characters and starts anew when full.
     """
 
     def __init__(self, ranks_file: str):
@@ -43,7 +44,9 @@ class ByteTokens(dict):
             self.clear()
         special = END_OF_TEXT in chunk
         ids = self.bpe.encode(chunk, allowed_special="all") if special else self.bpe.encode_ordinary(chunk)
-        self[chunk] = found = array("H", ids).tobytes()
+        found = array("H", ids).tobytes()
+        if len(chunk) <= KNOWN_LENGTH:
+            self[chunk] = found
         return found
 
     def ids(self, text: str) -> bytes:

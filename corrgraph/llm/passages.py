@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from corrgraph.llm.batches import text_slices
 from corrgraph.llm.storage import saved
 from corrgraph.llm.words import mix, span_hashes, words_of
+from corrgraph.sources.text import number_blocks
 
 PASSAGE, WINDOW = 50, 26
 CORE, REACH = PASSAGE - WINDOW + 1, WINDOW - 1
@@ -242,18 +243,34 @@ def without_words(text: str, starts: list[int], stops: list[int]) -> str:
     return b"".join([*out, raw[done:]]).decode()
 
 
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """``rows`` ``(row, doc_id, text)``; where different texts repeat a ``doc_id``, with numbers in the order of ``doc_id`` in its place."""
+    keys = rows.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"))
+    several = F.min("text_hash") != F.max("text_hash")
+    if keys.groupBy("doc_id").agg(several.alias("several")).where("several").isEmpty():
+        return rows
+    order = ["doc_id", "text_hash"]
+    ranged = keys.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_keys = saved(ranged.withColumns({"all": F.lit(0), "block": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    numbers = saved(number_blocks(sorted_keys, ["all"]).select(*order, "line_no"))
+    named = rows.withColumn("text_hash", F.xxhash64("text")).join(numbers, order, "left")
+    return named.select("row", F.col("line_no").alias("doc_id"), "text")
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with every shared passage left only in the smallest ``doc_id`` that holds it; all columns stay."""
+    """``docs`` with every shared passage left only in the smallest ``doc_id`` that holds it; all columns stay.
+
+    Different texts with one ``doc_id`` are documents of their own, in the order of their hashes. Rows without ``doc_id`` stay as they are.
+    """
 
     @F.pandas_udf("string")
     def cut(texts, starts, stops):
         return texts.where(starts.isna(), [t if s is None else without_words(t, s, e) for t, s, e in zip(texts, starts, stops)])
 
-    gone = repeated_passages(docs).where("repeated").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "stop")).alias("gone")
-    )
     others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
-    rows = docs.select(others, "doc_id", "text").join(saved(gone), "doc_id", "left")
+    rows = _told_apart(docs.select(others, F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    gone = repeated_passages(rows).where("repeated").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("gone"))
+    found = rows.join(saved(gone), "doc_id", "left")
     shorter = cut(F.when(F.col("gone").isNotNull(), F.col("text")), "gone.start", "gone.stop")  # only these go to Python
-    done = rows.withColumn("text", F.coalesce(shorter, "text"))
+    done = found.withColumn("text", F.coalesce(shorter, "text"))
     return done.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

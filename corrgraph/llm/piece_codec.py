@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
 KNOWN_CHUNKS, KNOWN_PAIRS = 300_000, 300_000
+KNOWN_LENGTH = 64  # longer chunks, as in texts without spaces, aren't kept
 _CHUNK = re.compile(r" +[^ ]*")
 
 
@@ -107,7 +108,9 @@ class PieceCodec(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= KNOWN_CHUNKS:
             self.clear()
-        self[chunk] = ids = array("I", self._encode(chunk)).tobytes()
+        ids = array("I", self._encode(chunk)).tobytes()
+        if len(chunk) <= KNOWN_LENGTH:
+            self[chunk] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -10,7 +10,8 @@ fingerprints that differ in at most ``max_bits`` bits agree in one run at least,
 each run in turn moves to the top of the trie, and the subtree under each of its
 values is walked alone. A subtree with very many fingerprints is split into pairs
 of its own subtrees. Each walk returns one link for each fingerprint to the root
-of what it is connected to, not all pairs, and connected components do the rest.
+of what it is connected to, not all pairs, and connected components do the rest. Documents come in only at the end, so
+that rows without an id link nothing.
 """
 
 from __future__ import annotations
@@ -170,18 +171,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
     Two fingerprints are linked if they differ in at most ``max_bits`` bits; ``component_id`` is
     the smallest ``doc_id`` that links lead to, the document's own included. Null and empty texts
-    have fingerprint 0 and are linked like any other. A null ``doc_id`` joins no component_id but its class's.
+    have fingerprint 0 and are linked like any other. A class in which every ``doc_id`` is null has a null ``component_id``.
     """
     fps = saved(fingerprints(docs, shingle_words))
-    nodes = saved(fps.groupBy("fp").agg(F.coalesce(F.min("doc_id"), F.lit(2**63 - 1)).alias("first")))
+    nodes = saved(fps.groupBy("fp").agg(F.min("doc_id").alias("least")).withColumn("first", F.col("fp")))
     links = (
-        _subtrees(nodes, max_bits)
+        _subtrees(nodes.drop("least"), max_bits)
         .repartition(*SUBTREE)
         .sortWithinPartitions(*SUBTREE)
         .mapInArrow(lambda batches: _walk(batches, max_bits), "a long, b long")
     )
-    roots = connected(links).withColumnRenamed("node", "first")
-    classes = saved(nodes.join(roots, "first", "left").select("fp", F.coalesce("root", "first").alias("component_id")))
+    roots = connected(links).withColumnRenamed("node", "fp")
+    placed = saved(nodes.join(roots, "fp", "left").select("fp", "least", F.coalesce("root", "fp").alias("root")))
+    smallest = placed.groupBy("root").agg(F.min("least").alias("component_id"))
+    classes = saved(placed.join(smallest, "root").select("fp", "component_id"))
     return fps.join(classes, "fp").select("doc_id", "fp", "component_id")
 
 

@@ -41,12 +41,12 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Target-URI": None if url is None else quote(url, safe=":/?#[]@!$&'()*+,;=%~"),
         "WARC-Refers-To": None if refers_to is None else f"<urn:page:{refers_to}>",
         "WARC-Profile": None if refers_to is None else "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
@@ -62,7 +62,8 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
     """Write ``pages`` ``(page_id, url, html)`` as archives in ``folder`` and return their paths, ``(archive)``.
 
     Every page is one record; a null ``html`` is an empty payload. Of equal payloads of ``min_revisit_bytes`` or more,
-    the page with the largest ``page_id`` is the response. ``folder`` must be open to all tasks; without it
+    the page with the largest ``page_id`` is the response. Rows that repeat a ``page_id`` are judged each by its payload; one
+    without ``page_id`` is always a response of its own. ``folder`` must be open to all tasks; without it
     the archives last as long as the session. Each task adds files with new names and replaces none.
     """
     spark = pages.sparkSession
@@ -77,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
         .select("page_id", F.sha2("payload", 256).alias("digest"))
     )
     response = saved(large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1"))
-    revisits = large.join(response, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    revisits = large.join(response, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
@@ -98,8 +99,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
             archive.writestr(INDEX, np.array([*places, at], "<i8").tobytes())
         yield pa.record_batch([pa.array([f"{folder}/{name}"])], ["archive"])
 
-    rows = pages.select("page_id", F.col("url").cast("string"), "html").join(revisits, "page_id", "left")
-    return saved(rows.mapInArrow(write, "archive string"))
+    digest = F.when(F.octet_length(payload) >= min_revisit_bytes, F.sha2(payload, 256)).alias("digest")
+    rows = pages.select("page_id", F.col("url").cast("string"), "html", digest).join(revisits, ["page_id", "digest"], "left")
+    return saved(rows.drop("digest").mapInArrow(write, "archive string"))
 
 
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +135,7 @@ def _parsed(record: bytes) -> dict:
     if not revisit and hashlib.sha1(payload).hexdigest() != digest:
         raise ValueError(f"broken payload in {fields['WARC-Record-ID']}")
     return {
-        "page_id": int(fields["WARC-Record-ID"][10:-1]), "url": None if url is None else unquote(url),
+        "page_id": int(page) if (page := fields["WARC-Record-ID"][10:-1]) else None, "url": None if url is None else unquote(url),
         "record_type": fields["WARC-Type"], "refers_to": int(refers_to[10:-1]) if refers_to else None,
         "payload_digest": digest, "payload_bytes": full, "payload": None if revisit else payload,
     }
