@@ -19,15 +19,17 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are more likely toxic than not.
+    """Drops documents that are more likely toxic than not, each row by its own text, whether its id is missing or repeated.
 
     A model without any weight, as when there are no labels to train on, can't tell texts apart: all documents stay.
     """
     model = queries.toxicity_model(spark, sf_dir)
     if not len(model[0]):
         return docs
-    scores = toxicity.score(docs, model)
-    return docs.join(saved(scores.where("score >= 0.5").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    row = F.xxhash64("doc_id", "text")
+    scores = toxicity.score(docs.select(row.alias("doc_id"), "text"), model)
+    toxic = saved(scores.where("score >= 0.5").select(F.col("doc_id").alias("toxic_row")).distinct())
+    return docs.join(toxic, row == F.col("toxic_row"), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
