@@ -74,16 +74,18 @@ def priority_table(edges: DataFrame, seeds: Sequence[int]) -> DataFrame:
     )
 
 
-def min_neighbor_starts(edges: DataFrame, seeds: Sequence[int] = DEFAULT_SEEDS) -> DataFrame:
+def min_neighbor_starts(edges: DataFrame, seeds: Sequence[int] = DEFAULT_SEEDS, only: DataFrame | None = None) -> DataFrame:
     """One-hop labels for several seeds at once: ``(vertex, c0, c1, ...)``.
 
     Column ``c{i}`` holds the label under ``seeds[i]``. Priorities are hashed
     once per vertex and joined to the closed neighbourhood on the neighbour;
     the arg-min is a struct minimum, which merges partially on the map side,
-    so a hub's many rows are combined before the shuffle.
+    so a hub's many rows are combined before the shuffle. ``only`` (``vertex``) lists the
+    vertices to label, by default all.
     """
     prio = priority_table(edges, seeds).withColumnRenamed("vertex", "neighbor")
-    joined = _closed_neighbourhood(edges).join(prio, "neighbor")
+    around = _closed_neighbourhood(edges)
+    joined = (around if only is None else around.join(only, "vertex", "left_semi")).join(prio, "neighbor")
     aggs = [
         F.min(order_key(F.col(f"p{i}"), F.col("neighbor"))).alias(f"k{i}") for i in range(len(seeds))
     ]

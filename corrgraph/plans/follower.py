@@ -14,6 +14,7 @@ from corrgraph.operators import scoring, seeding, sketches
 from corrgraph.operators.pivot import pivot_clustering as _pivot
 from corrgraph.operators.pivot import pivot_rounds as _pivot_rounds
 from corrgraph.operators.pivot import pivot_starts
+from corrgraph.operators.sampling import estimate_seeds
 from corrgraph.plans.strategy import choose_strategy as _choose
 from corrgraph.sources.tables import read_edges
 
@@ -111,6 +112,11 @@ def score_seeds(spark: SparkSession, root: str) -> DataFrame:
     return seeding.score_seeds(followers(spark, root))
 
 
+def tune_seeds_on_sample(spark: SparkSession, root: str) -> DataFrame:
+    """The one-hop starts' costs for seeds 0 to 9, estimated from a tenth of the vertices, and the seed to take."""
+    return estimate_seeds(followers(spark, root))
+
+
 def best_of_seeds(spark: SparkSession, root: str) -> DataFrame:
     """The cheapest one-hop start among seeds 0 to 9, with its seed."""
     return seeding.best_of_seeds(followers(spark, root))

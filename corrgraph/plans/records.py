@@ -19,10 +19,11 @@ from corrgraph.operators import scoring as sc
 from corrgraph.operators import sketches
 from corrgraph.operators import verify as vf
 from corrgraph.operators.conflicts import disjoint_conflicts as _conflicts
-from corrgraph.operators.graph import canonical_edges, label_edges as _label_edges, simple_edges
+from corrgraph.operators.graph import canonical_edges, label_edges as _label_edges, simple_edges, vertices
 from corrgraph.operators.matching import greedy_matching as _greedy, large_matching as _large
 from corrgraph.operators.ordered import refine_in_order as _in_order
 from corrgraph.operators.regions import refine_regions
+from corrgraph.operators.weighted import cluster_by_weights, signed_cost, votes
 from corrgraph.session import checkpoint_dir, cut_lineage
 from corrgraph.sources.tables import read_clusterings, read_edges, read_entities, read_matchings, read_submissions
 from corrgraph.sources.text import clustering_lines, numbered_lines, write_matching
@@ -203,6 +204,27 @@ def optimality_gap(spark: SparkSession, root: str) -> DataFrame:
     return costs.select(*KEYS, "disagreements", bound.alias("lower_bound"), F.try_divide("disagreements", bound).alias("ratio"))
 
 
+def consensus(spark: SparkSession, root: str, weights: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """One clustering ``(vertex, cluster)`` out of all submitted ones, and the costs ``(submission_id, cost)``.
+
+    ``weights`` ``(src, dst, weight)`` with real numbers may replace the submissions' votes on each pair of records. The search
+    starts from the cheapest valid submission. Its result's cost has a null ``submission_id``.
+    """
+    edges, good, _ = _valid(spark, root)
+    weights = cut_lineage(votes(simple_edges(edges), clustering_rows(spark, root), KEYS[0]) if weights is None else weights)
+    costs = cut_lineage(signed_cost(weights, good, KEYS))
+    best = costs.orderBy("cost", *KEYS).first()
+    start = vertices(edges).select("vertex", F.col("vertex").alias("cluster")) if best is None else good.where(F.col(KEYS[0]) == best[0]).drop(*KEYS)
+    found = cut_lineage(cluster_by_weights(weights, start))
+    mine = signed_cost(weights, found).select(F.lit(None).cast("long").alias(KEYS[0]), "cost")
+    return found, costs.unionByName(mine)
+
+
+def consensus_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """All submitted clusterings of the record graph combined into one, by their votes on each pair."""
+    return consensus(spark, root)[0]
+
+
 def duplicate_vertices(spark: SparkSession, root: str) -> DataFrame:
     return vf.duplicate_vertices(clustering_rows(spark, root), KEYS)
 
