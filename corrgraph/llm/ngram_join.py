@@ -12,7 +12,7 @@ How rare an n-gram is comes from counts over all documents in ``2**ORDER_BITS``
 decides how many pairs meet, never which are linked.
 
 Thousands of near copies would meet in all pairs. So each of them is first compared with one other, the hub of
-their n-gram, and what that links counts as one group. Later rounds take other hubs, and at the end all pairs
+their n-gram, and what that links counts as one group. At the end all pairs
 meet whose groups still differ: no link between groups is lost.
 """
 
@@ -31,7 +31,7 @@ from corrgraph.llm.storage import saved
 from corrgraph.llm.words import mix, span_hashes, words_of
 
 ORDER_BITS, SLICE_BITS = 20, 14
-HUB_ROUNDS = 3
+HUB_ROUNDS = 1
 NODE = ["id", "n", "pos", "spread", "odd_a", "odd_b"]
 
 
