@@ -32,6 +32,7 @@ from corrgraph.llm.words import mix, span_hashes, words_of
 
 ORDER_BITS, SLICE_BITS = 20, 14
 HUB_ROUNDS = 1
+BROADCAST_ROWS = 500_000  # of three numbers each
 NODE = ["id", "n", "pos", "spread", "odd_a", "odd_b"]
 
 
@@ -151,7 +152,8 @@ def _links(docs: DataFrame, holders: DataFrame, pairs: DataFrame, words_each: in
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     held = saved(holders.join(wanted, "id").select("id", F.col("holder.doc_id").alias("at"), F.col("holder.text_hash").alias("text_hash")))
-    texts = _named(docs).join(held, ["text_hash"]).where(F.col("doc_id").eqNullSafe(F.col("at"))).select("id", "text")
+    few = held.count() <= BROADCAST_ROWS  # then the texts needn't be shuffled to find those that are wanted
+    texts = _named(docs).join(F.broadcast(held) if few else held, ["text_hash"]).where(F.col("doc_id").eqNullSafe(F.col("at"))).select("id", "text")
     sets = saved(texts.mapInArrow(run, "id long, grams array<long>"))
     if sets.count() > held.count():  # some rows repeat both id and text
         sets = saved(sets.dropDuplicates(["id"]))
