@@ -6,7 +6,7 @@ similar must then share one of their first few n-grams, so documents meet only t
 any others do. Pairs that meet are dropped if their sizes differ too much, if the shared n-gram
 stands where too few can follow, or if the sets spread too differently over classes of n-grams: each class
 with an n-gram more on one side tells of one that isn't shared (length, positional and suffix filter). What is
-left is compared in full, each pair once.
+left is compared once more over 2048 classes, and then in full, each pair once.
 
 How rare an n-gram is comes from counts over all documents in ``2**ORDER_BITS`` cells. The order only
 decides how many pairs meet, never which are linked.
@@ -33,7 +33,9 @@ from corrgraph.llm.words import mix, span_hashes, words_of
 ORDER_BITS, SLICE_BITS = 20, 14
 HUB_ROUNDS = 1
 BROADCAST_ROWS = 500_000  # of three numbers each
-NODE = ["id", "n", "pos", "spread", "odd_a", "odd_b"]
+ODD_WORDS = 32  # of 64 classes each
+TRAITS = ["n", "spread", "odd_a", "odd_b"]
+NODE = ["id", "pos", *TRAITS]
 
 
 def gram_sets(raw: np.ndarray, offsets: np.ndarray, words_each: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,10 +84,20 @@ def _ceil(a: int, of: Column | np.ndarray, b: int):
     return (of * a + b - 1) // b if isinstance(of, np.ndarray) else F.floor((of * a + b - 1) / b)
 
 
+def _odd_classes(text: np.ndarray, gram: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, a bit for each class of n-grams, by their first bits, that is set if the class has an odd number of them."""
+    word = text * ODD_WORDS + (gram >> np.uint64(59)).astype(np.int64)  # in order, as the n-grams are sorted
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    odd = np.zeros(texts * ODD_WORDS, np.uint64)
+    odd[word[starts]] = np.bitwise_xor.reduceat(np.uint64(1) << (gram >> np.uint64(53) & np.uint64(63)), starts)
+    return odd.reshape(texts, ODD_WORDS)
+
+
 def _summaries(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """``(doc_id, text_hash, n, id, spread, odd_a, odd_b, prefix)`` of each row: its set's size, name, spread and first n-grams.
+    """``(doc_id, text_hash, id, n, spread, odd_a, odd_b, odd, prefix)`` of each row: its set's name, size, spread and first n-grams.
 
-    ``spread`` has the sizes of eight classes of n-grams, up to multiples of 256, and ``odd_a`` and ``odd_b`` tell for 128 classes if they are odd.
+    ``spread`` has the sizes of eight classes of n-grams, up to multiples of 256. ``odd`` tells for 2048 classes if they are
+    odd, and ``odd_a`` and ``odd_b`` for 128 classes made of these.
     """
     rarity = _rarity(docs, words_each)
 
@@ -99,8 +111,8 @@ def _summaries(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(gram), dtype=np.uint64)])
                 name = mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64))
                 spread = np.bincount(text * 8 + (gram & np.uint64(7)).astype(np.int64), minlength=8 * texts).astype(np.uint8)
-                classes = np.bincount(text * 128 + (gram >> np.uint64(3) & np.uint64(127)).astype(np.int64), minlength=128 * texts)
-                odd = np.packbits((classes & 1).astype(np.uint8).reshape(-1, 128), axis=1).reshape(-1).view(np.int64).reshape(-1, 2)
+                odd = _odd_classes(text, gram, texts)
+                few = np.bitwise_xor.reduce(odd.reshape(texts, ODD_WORDS // 2, 2), axis=1).view(np.int64)
                 order = np.lexsort((gram, rarity[gram >> np.uint64(64 - ORDER_BITS)], text))
                 # sets with one n-gram more are too different if the set is very small
                 length = np.where(100 * n >= percent * (n + 1), n - _ceil(percent, n, 100) + 1, 0)
@@ -108,13 +120,14 @@ def _summaries(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(length)])
                 part = batch.slice(row, texts)
                 prefix = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(gram[order][chosen].view(np.int64)))
-                columns = [part["doc_id"], part["text_hash"], pa.array(n), pa.array(name.view(np.int64)), pa.array(spread.view(np.int64))]
+                odd = pa.ListArray.from_arrays(pa.array(np.arange(texts + 1) * ODD_WORDS, pa.int32()), pa.array(odd.reshape(-1).view(np.int64)))
+                numbers = [name.view(np.int64), n, spread.view(np.int64), few[:, 0].copy(), few[:, 1].copy()]
                 yield pa.record_batch(
-                    [*columns, pa.array(odd[:, 0].copy()), pa.array(odd[:, 1].copy()), prefix],
-                    ["doc_id", "text_hash", "n", "id", "spread", "odd_a", "odd_b", "prefix"],
+                    [part["doc_id"], part["text_hash"], *map(pa.array, numbers), odd, prefix],
+                    ["doc_id", "text_hash", "id", *TRAITS, "odd", "prefix"],
                 )
 
-    schema = "doc_id long, text_hash long, n long, id long, spread long, odd_a long, odd_b long, prefix array<long>"
+    schema = "doc_id long, text_hash long, id long, n long, spread long, odd_a long, odd_b long, odd array<long>, prefix array<long>"
     return _named(docs).mapInArrow(run, schema)
 
 
@@ -139,25 +152,36 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
-def _links(docs: DataFrame, holders: DataFrame, pairs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` ``(a, b)`` of sets that are similar enough, by comparing them in full."""
+def _close(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those that differ in too many of the 2048 classes to be similar enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    marks = saved(sets.select("id", "n", "odd").join(wanted, "id", "left_semi"))
+    both = pairs.join(marks.toDF("a", "n", "x"), "a").join(marks.toDF("b", "m", "y"), "b")
+    sizes = F.col("n") + F.col("m")
+    bits = F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, more: total + more)
+    return saved(both.where(apart <= sizes - 2 * _ceil(percent, sizes, 100 + percent)).select("a", "b"))
+
+
+def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` ``(a, b)`` of ``sets`` that are similar enough, by comparing them in full."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, raw, offsets in text_slices(batch["text"]):
                 text, gram = gram_sets(raw, offsets, words_each)
                 ends = np.searchsorted(text, np.arange(len(offsets)))
-                sets = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(gram.view(np.int64)))
-                yield pa.record_batch([batch["id"].slice(row, len(sets)), sets], ["id", "grams"])
+                grams = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(gram.view(np.int64)))
+                yield pa.record_batch([batch["id"].slice(row, len(grams)), grams], ["id", "grams"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    held = saved(holders.join(wanted, "id").select("id", F.col("holder.doc_id").alias("at"), F.col("holder.text_hash").alias("text_hash")))
+    held = saved(sets.join(wanted, "id").select("id", F.col("doc_id").alias("at"), "text_hash"))
     few = held.count() <= BROADCAST_ROWS  # then the texts needn't be shuffled to find those that are wanted
     texts = _named(docs).join(F.broadcast(held) if few else held, ["text_hash"]).where(F.col("doc_id").eqNullSafe(F.col("at"))).select("id", "text")
-    sets = saved(texts.mapInArrow(run, "id long, grams array<long>"))
-    if sets.count() > held.count():  # some rows repeat both id and text
-        sets = saved(sets.dropDuplicates(["id"]))
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    full = saved(texts.mapInArrow(run, "id long, grams array<long>"))
+    if full.count() > held.count():  # some rows repeat both id and text
+        full = saved(full.dropDuplicates(["id"]))
+    both = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
     shared, sizes = F.size(F.array_intersect("x", "y")), F.size("x") + F.size("y")
     return both.where(shared * (100 + percent) >= sizes * percent).select("a", "b")
 
@@ -172,17 +196,18 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     Sets are named by 64-bit hashes.
     """
     rows = saved(_summaries(docs, words_each, percent))
-    traits = [F.min(c).alias(c) for c in ("n", "spread", "odd_a", "odd_b")]  # the same in all rows of a set
-    holders = saved(rows.where("size(prefix) > 0").groupBy("id").agg(F.min(F.struct("doc_id", "text_hash")).alias("holder"), *traits))
-    met = saved(rows.select("id", F.posexplode("prefix").alias("pos", "gram")).distinct())
+    # one row, the first, stands for all with the same set
+    first = F.min(F.struct("doc_id", "text_hash", *TRAITS, "odd", "prefix"))
+    sets = saved(rows.where("size(prefix) > 0").groupBy("id").agg(first.alias("first")).select("id", "first.*"))
+    placed = sets.select("id", F.posexplode("prefix").alias("pos", "gram"))
+    common = saved(placed.groupBy("gram").count().where("count > 1").select("gram"))
+    met = saved(placed.join(common, "gram").join(sets.select("id", *TRAITS), "id")).withColumn("root", F.col("id"))
     roots, links = None, None
     for turn in range(HUB_ROUNDS + 1):
-        group = F.coalesce("root", "id") if roots is not None else F.col("id")
-        placed = met if roots is None else met.join(roots.toDF("id", "root"), "id", "left")
-        placed = placed.withColumn("root", group)
-        several = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
-        met = placed.join(several, "gram")
-        met = saved(met.join(holders.drop("holder"), "id") if turn == 0 else met)
+        if roots is not None:
+            met = met.drop("root").join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+            several = met.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
+            met = saved(met.join(several, "gram"))
         a, b = met.select("gram", F.struct(*NODE, "root").alias("a")), met.select("gram", F.struct(*NODE, "root").alias("b"))
         if turn < HUB_ROUNDS:
             b = met.groupBy("gram").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "id"), *NODE, "root")).alias("b"))
@@ -191,15 +216,15 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
             once = F.col("a.id") < F.col("b.id")
         pairs = a.join(b, "gram").where(once & (F.col("a.root") != F.col("b.root")) & _may_link("a", "b", percent))
         pairs = saved(pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
-        met = met.drop("root")
+        pairs = _close(sets, pairs, percent)
         if pairs.isEmpty():
             continue
-        found = _links(docs, holders, pairs, words_each, percent)
+        found = _links(docs, sets, pairs, words_each, percent)
         links = saved(found if links is None else links.unionByName(found))
         roots = connected(links)
-    if roots is None:
-        return rows.select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    classes = rows.where("n > 0").join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    classes = rows.where("n > 0").withColumn("root", F.col("id"))
+    if roots is not None:
+        classes = classes.drop("root").join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     smallest = saved(classes.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     linked = classes.join(smallest, "root").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
     return linked.unionByName(rows.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id")))

@@ -57,3 +57,9 @@ def test_rows_without_ids_and_empty_tables(spark):
     got = sorted(map(str, map(tuple, ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect())))
     assert got == sorted(map(str, [(None, 36, 7), (7, 37, 7), (None, 36, 7), (None, 0, None), (7, 36, 7), (5, 1, 5)]))
     assert ngram_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copies_are_linked_where_nothing_else_is_similar(spark):
+    rows = [(4, "one two"), (3, "ONE two"), (9, " ".join(f"w{i}" for i in range(50))), (8, " ".join(f"w{i}" for i in range(50))), (1, "")]
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in got} == {4: 3, 3: 3, 9: 8, 8: 8, 1: 1}
