@@ -32,7 +32,7 @@ def late_arrivals(spark: SparkSession, root: str, allowed_seconds: int = st.HOUR
 
 def merge_edge_arrivals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Idempotent upsert of all arrivals into an edge table keyed by event."""
-    target = target or f"{_folder(spark, 'merge_edge_arrivals')}/edges"
+    target = target or _folder(spark, "merge_edge_arrivals")
     return st.merge_arrivals(spark, read_arrivals(spark, root), target)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from corrgraph.plans import arrivals as jobs
 from corrgraph.streaming import arrivals as st
 
@@ -91,6 +93,26 @@ def test_order_of_arrival_and_batches_do_not_matter(spark, scratch):
         assert [r.event_id for r in merged.collect()] == [2]
         assert [r.event_id for r in st.read_ingested(spark, f"{scratch}/{name}/out").collect()] == [2]
         assert [r.event_id for r in st.read_quarantine(spark, f"{scratch}/{name}/out").collect()] == [1]
+        # the degrees that event 1 had given before its earliest delivery came are taken back
+        assert {r.vertex: r.degree for r in st.read_degrees(spark, f"{scratch}/{name}/out").collect()} == {3: 1, 4: 1}
+
+
+def test_edges_and_quarantine_are_stored_apart_and_once(spark, scratch):
+    src = write_batches(spark, f"{scratch}/in", [2, 3, 4])
+    st.ingest_stream(spark, src + "/*", f"{scratch}/out", max_files_per_trigger=1).awaitTermination()
+    for _ in range(2):
+        st.merge_arrivals(spark, spark.createDataFrame(ROWS, SCHEMA), f"{scratch}/merged")
+    for folder in ("out", "merged"):
+        edges = spark.read.parquet(f"{scratch}/{folder}/edges").select("event_id", "src", "dst", "event_time")
+        assert sorted(map(tuple, edges.collect())) == expected(spark)
+        assert [r.event_id for r in spark.read.parquet(f"{scratch}/{folder}/quarantine").collect()] == [3]
+
+
+def test_a_repeated_batch_replaces_its_own_rows(spark, scratch):
+    batch = st.first_deliveries(spark.createDataFrame(ROWS, SCHEMA), F.count("*").alias("copies"))
+    for batch_id, earlier_copies in ((0, 0), (0, 0), (1, 1)):
+        st._store_batch(batch.withColumn("copies", F.col("copies") + earlier_copies), batch_id, f"{scratch}/out")
+    assert {r.vertex: r.degree for r in st.read_degrees(spark, f"{scratch}/out").where("vertex in (2, 7)").collect()} == {2: 3, 7: 2}
 
 
 def test_a_table_in_a_folder_is_read_whole(spark, scratch):
