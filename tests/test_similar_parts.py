@@ -7,7 +7,8 @@ import pytest
 from corrgraph.operators.pivot import pivot_clustering
 from corrgraph.operators.scoring import cluster_count, disagreements
 from corrgraph.operators.seeding import min_neighbor_clustering
-from corrgraph.plans import derived, shared_graphs
+from corrgraph.plans import derived, jobs, shared_graphs
+from corrgraph.plans.clustering_job import cluster_edges
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,12 @@ def test_copies_of_parts_add_no_edges_between_classes(spark):
     graph = derived.similar_parts_twins(spark.createDataFrame(rows, "p_partkey long, p_brand string, p_type string, p_size int"))
     edges = graph.edges.collect()
     assert len(edges) == 10 and sum(e.rows for e in edges) == 400 * 399 // 2
+
+
+def test_job_on_classes_gives_the_clustering_of_the_whole_graph(spark, parts, scratch):
+    root, _ = parts
+    whole = cluster_edges(spark, shared_graphs.similar_parts_graph(spark, root), f"{scratch}/whole")
+    found = jobs.cluster_similar_parts_full(spark, root, f"{scratch}/classes")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.assignment.collect()))
+    again = cluster_edges(spark, shared_graphs.similar_parts_twins(spark, root), f"{scratch}/classes")
+    assert (again.seed, again.trace, again.start_costs) == (whole.seed, whole.trace, whole.start_costs)
