@@ -28,6 +28,7 @@ def test_all_pairs_come_from_a_distributed_join(spark, parts):
     whole = [r for r in rows if None not in r]
     expected = [(a[0], b[0]) for a in whole for b in whole if a[0] < b[0] and a[1:3] == b[1:3] and abs(a[3] - b[3]) <= 10]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("method", ["pivot", "one_hop"])
