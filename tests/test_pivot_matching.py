@@ -11,6 +11,7 @@ from corrgraph.operators.matching import greedy_matching
 from corrgraph.operators.pivot import RoundLimitExceeded, pivot_clustering
 from corrgraph.operators.seeding import min_neighbor_clustering
 from corrgraph.operators.verify import verify_matching
+from corrgraph.session import placed_by
 
 
 def prio(text: str) -> int:
@@ -96,3 +97,12 @@ def test_pivot_starts_for_several_seeds(spark):
     for seed in (0, 4, 7):
         mine = {r["vertex"]: r["cluster"] for r in got if r["seed"] == seed}
         assert mine == sequential_pivot(rows, seed)
+
+
+def test_rows_placed_by_a_column_stay_where_they_are_in_joins_on_it(spark):
+    rows = placed_by(spark.range(1000).selectExpr("id % 10 as k", "id"), "k")
+    other = spark.range(10).withColumnRenamed("id", "k")
+    joined = rows.join(other.hint("shuffle_hash"), "k")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert joined.count() == 1000
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
