@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from corrgraph.operators import ordered
 from corrgraph.operators.conflicts import disjoint_conflicts
 from corrgraph.operators.matching import large_matching
 from corrgraph.operators.ordered import refine_in_order
@@ -62,6 +63,21 @@ def test_moves_in_order_equal_visits_one_by_one(spark):
         assert [c for sid, _, c, _ in out.trace if sid == k][: len(log)] == log == sorted(log, reverse=True)
 
 
+@pytest.mark.parametrize("block_links", [20, 200_000])
+def test_a_long_chain_of_moves_takes_few_passes(spark, monkeypatch, block_links):
+    written = []
+    monkeypatch.setattr(ordered, "BLOCK_LINKS", block_links)
+    monkeypatch.setattr(ordered, "stored", lambda df, keep=ordered.stored: written.append(1) or keep(df))
+    rows = [(v, v + 1) for v in range(60)]
+    start = {v: v for v in range(61)}
+    table = spark.createDataFrame(list(start.items()), "vertex long, cluster long")
+    out = refine_in_order(spark.createDataFrame(rows, "src long, dst long"), table)
+    label, log = one_by_one(rows, start)
+    assert {r.vertex: r.cluster for r in out.assignment.collect()} == label
+    assert [c for _, c, _ in out.trace] == log
+    assert len(written) < 40
+
+
 def test_each_region_is_refined_as_if_alone(spark):
     rng = random.Random(4)
     rows = graph(rng, 12, 25, parts=4)
