@@ -61,3 +61,12 @@ def test_partial_aggregation_before_shuffle(spark, inputs):
     e, _, _ = inputs
     text = plan_text(min_neighbor_starts(e, [0, 1]))
     assert "partial_min" in text
+
+
+def test_vertices_left_in_place_dont_make_edge_ends_move(spark):
+    edges = edges_of(spark, "1-2 1-3 2-3 3-4 4-5 4-6 5-6")
+    start = spark.createDataFrame(list(enumerate([1, 1, 1, 3, 4, 4], start=1)), "vertex long, cluster long")
+    assert 4 in {r.vertex for r in propose_moves(edges, start, "hub").collect()}
+    moves = propose_moves(edges, start, "hub", frozen=spark.createDataFrame([(4,), (4,)], "vertex long"))
+    assert "LeftAnti" not in plan_text(moves)
+    assert 4 not in {r.vertex for r in moves.collect()}
