@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import edges_of
+from corrgraph.operators import graph
 from corrgraph.operators.graph import canonical_edges, degrees, label_edges
 from corrgraph.operators.refine import cluster_links, propose_moves
 from corrgraph.operators.scoring import cluster_report, disagreements, same_cluster_degree
@@ -70,3 +71,14 @@ def test_vertices_left_in_place_dont_make_edge_ends_move(spark):
     moves = propose_moves(edges, start, "hub", frozen=spark.createDataFrame([(4,), (4,)], "vertex long"))
     assert "LeftAnti" not in plan_text(moves)
     assert 4 not in {r.vertex for r in moves.collect()}
+
+
+def test_the_edge_report_takes_more_parts_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(graph, "ROWS_EACH", 10)
+    edges = spark.range(100).selectExpr("id % 10 as src", "id % 7 as dst")
+    found = graph.edge_quality(edges)
+    assert ", 11)" in plan_text(found)
+    rows = [(i % 10, i % 7) for i in range(100)]
+    pairs, both = {tuple(sorted(r)) for r in rows}, {r for r in rows if r[0] < r[1] and r[::-1] in rows}
+    loops = sum(x == y for x, y in rows)
+    assert found.first() == (100, len(pairs), 100 - len(pairs), len(both), loops)
