@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import edges_of
-from corrgraph.operators import graph
+from corrgraph.operators import graph, seeding
 from corrgraph.operators.graph import canonical_edges, degrees, label_edges
 from corrgraph.operators.refine import cluster_links, propose_moves
 from corrgraph.operators.scoring import cluster_report, disagreements, same_cluster_degree
@@ -82,3 +82,8 @@ def test_the_edge_report_takes_more_parts_for_more_rows(spark, monkeypatch):
     pairs, both = {tuple(sorted(r)) for r in rows}, {r for r in rows if r[0] < r[1] and r[::-1] in rows}
     loops = sum(x == y for x, y in rows)
     assert found.first() == (100, len(pairs), 100 - len(pairs), len(both), loops)
+
+
+def test_seed_scores_label_the_vertices_once(spark):
+    edges = spark.range(100).selectExpr("id % 10 as src", "id % 7 as dst")
+    assert "md5" not in plan_text(seeding.score_seeds(edges))
