@@ -63,7 +63,7 @@ def test_moves_in_order_equal_visits_one_by_one(spark):
         assert [c for sid, _, c, _ in out.trace if sid == k][: len(log)] == log == sorted(log, reverse=True)
 
 
-@pytest.mark.parametrize("block_links", [20, 200_000])
+@pytest.mark.parametrize("block_links", [20, 1_000_000])
 def test_a_long_chain_of_moves_takes_few_passes(spark, monkeypatch, block_links):
     written = []
     monkeypatch.setattr(ordered, "BLOCK_LINKS", block_links)
