@@ -13,7 +13,8 @@ decides how many pairs meet, never which are linked.
 
 Thousands of near copies would meet in all pairs. So each of them is first compared with one other, the hub of
 their n-gram, and what that links counts as one group. At the end all pairs
-meet whose groups still differ: no link between groups is lost.
+meet whose groups still differ: no link between groups is lost. Near copies share nearly all of their first n-grams,
+so two sets don't meet again at an n-gram if the one before it is the same in both.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corrgraph.llm.batches import text_slices
@@ -135,8 +136,11 @@ def _named(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """The length, positional and suffix filters for two sets that meet at an n-gram."""
+def _may_link(a: str, b: str, percent: int, at_first: bool = False) -> Column:
+    """The length, positional and suffix filters for two sets that meet at an n-gram.
+
+    With ``at_first`` a similar pair need only pass at the first n-gram it shares, before which nothing is shared.
+    """
     n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.pos"), F.col(f"{b}.pos")
     shared = _ceil(percent, n + m, 100 + percent)
     apart = F.lit(0)
@@ -145,13 +149,24 @@ def _may_link(a: str, b: str, percent: int) -> Column:
         d = F.abs(here - there)
         apart = apart + F.least(d, 256 - d)
     odd = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in ("odd_a", "odd_b")), F.lit(0))
+    before = F.lit(0) if at_first else F.least(i, j)
     return (
         (100 * F.least(n, m) >= percent * F.greatest(n, m))
-        & (F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1) >= shared)
+        & (before + 1 + F.least(n - i - 1, m - j - 1) >= shared)
         & (F.greatest(apart, odd) <= n + m - 2 * shared)
     )
 
 
+def _meetings(a: DataFrame, b: DataFrame, percent: int, with_hubs: bool) -> DataFrame:
+    """Pairs ``(a, b)`` that may be similar, from sets ``(gram, a)`` and either hubs or all sets ``(gram, b)``."""
+    if with_hubs:
+        once = F.col("a.id") != F.col("b.id")
+    else:  # with the same n-gram before this one, they have met there
+        once = (F.col("a.id") < F.col("b.id")) & ~F.coalesce(F.col("a.last") == F.col("b.last"), F.lit(False))
+    pairs = a.join(b, "gram").where(once & (F.col("a.root") != F.col("b.root")) & _may_link("a", "b", percent, at_first=not with_hubs))
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
+
+
 def _close(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """``pairs`` without those that differ in too many of the 2048 classes to be similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -201,21 +216,19 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 80) -
     sets = saved(rows.where("size(prefix) > 0").groupBy("id").agg(first.alias("first")).select("id", "first.*"))
     placed = sets.select("id", F.posexplode("prefix").alias("pos", "gram"))
     common = saved(placed.groupBy("gram").count().where("count > 1").select("gram"))
-    met = saved(placed.join(common, "gram").join(sets.select("id", *TRAITS), "id")).withColumn("root", F.col("id"))
+    last = F.lag("gram").over(Window.partitionBy("id").orderBy("pos")).alias("last")
+    met = placed.join(common, "gram").select("*", last).join(sets.select("id", *TRAITS), "id")
+    met = saved(met).withColumn("root", F.col("id"))
     roots, links = None, None
     for turn in range(HUB_ROUNDS + 1):
         if roots is not None:
             met = met.drop("root").join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
             several = met.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
             met = saved(met.join(several, "gram"))
-        a, b = met.select("gram", F.struct(*NODE, "root").alias("a")), met.select("gram", F.struct(*NODE, "root").alias("b"))
+        a, b = (met.select("gram", F.struct(*NODE, "root", "last").alias(side)) for side in "ab")
         if turn < HUB_ROUNDS:
             b = met.groupBy("gram").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "id"), *NODE, "root")).alias("b"))
-            once = F.col("a.id") != F.col("b.id")
-        else:
-            once = F.col("a.id") < F.col("b.id")
-        pairs = a.join(b, "gram").where(once & (F.col("a.root") != F.col("b.root")) & _may_link("a", "b", percent))
-        pairs = saved(pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
+        pairs = saved(_meetings(a, b, percent, with_hubs=turn < HUB_ROUNDS).distinct())
         pairs = _close(sets, pairs, percent)
         if pairs.isEmpty():
             continue

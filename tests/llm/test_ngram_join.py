@@ -63,3 +63,17 @@ def test_copies_are_linked_where_nothing_else_is_similar(spark):
     rows = [(4, "one two"), (3, "ONE two"), (9, " ".join(f"w{i}" for i in range(50))), (8, " ".join(f"w{i}" for i in range(50))), (1, "")]
     got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
     assert {r.doc_id: r.component_id for r in got} == {4: 3, 3: 3, 9: 8, 8: 8, 1: 1}
+
+
+def test_near_copies_meet_few_times(spark, monkeypatch):
+    """Made-up texts that differ in two words each: all pairs are compared, but not at every n-gram they share."""
+    base = [f"w{i}" for i in range(400)]
+    texts = [" ".join([*base[:k], f"x{k}", *base[k + 1 : 200 + k], f"y{k}", *base[201 + k :]]) for k in range(0, 160, 4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    met, meetings = [], ngram_join._meetings
+    monkeypatch.setattr(ngram_join, "_meetings", lambda *args, **more: met.append(meetings(*args, **more)) or met[-1])
+    monkeypatch.setattr(ngram_join, "HUB_ROUNDS", 0)
+    assert {r.component_id for r in ngram_join.similar_documents(docs, 3, 90).collect()} == {0}
+    pairs = len(texts) * (len(texts) - 1) // 2
+    assert met[0].distinct().count() == pairs
+    assert met[0].count() < 5 * pairs
