@@ -87,3 +87,16 @@ def test_the_edge_report_takes_more_parts_for_more_rows(spark, monkeypatch):
 def test_seed_scores_label_the_vertices_once(spark):
     edges = spark.range(100).selectExpr("id % 10 as src", "id % 7 as dst")
     assert "md5" not in plan_text(seeding.score_seeds(edges))
+
+
+def test_starts_move_no_priorities_with_the_edge_ends(spark):
+    edges = spark.range(300).selectExpr("id % 70 as src", "(id * id) % 41 as dst")
+    found = min_neighbor_starts(edges, range(12))
+    assert "REPARTITION_BY_COL" in plan_text(found)
+    priorities = {s: {r.vertex: (r.priority, r.vertex) for r in seeding.vertex_priorities(edges, s).collect()} for s in range(12)}
+    near = {v: {v} for v in priorities[0]}
+    for r in edges.collect():
+        near[r.src].add(r.dst)
+        near[r.dst].add(r.src)
+    expected = {v: tuple(min(priorities[s][u] for u in around)[1] for s in range(12)) for v, around in near.items()}
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == expected
