@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import edges_of
@@ -100,3 +102,12 @@ def test_starts_move_no_priorities_with_the_edge_ends(spark):
         near[r.dst].add(r.src)
     expected = {v: tuple(min(priorities[s][u] for u in around)[1] for s in range(12)) for v, around in near.items()}
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == expected
+
+
+def test_links_meet_at_their_vertex_in_one_move(spark):
+    edges = edges_of(spark, "1-2 1-3 2-3 3-4 4-5 4-6 5-6")
+    start = spark.createDataFrame(list(enumerate([1, 1, 1, 3, 4, 4], start=1)), "vertex long, cluster long")
+    text = plan_text(propose_moves(edges, start, "hub", parts=7))
+    moved = re.findall(r"hashpartitioning\(([^)]*)\), REPARTITION_BY_NUM", re.sub(r"#\d+L?", "", text))
+    assert moved == ["vertex, 7"]
+    assert "hashpartitioning(vertex, own" not in re.sub(r"#\d+L?", "", text)
