@@ -7,11 +7,13 @@ import random
 
 import pytest
 
+from conftest import edges_of
+from corrgraph.operators import pivot
 from corrgraph.operators.matching import greedy_matching
 from corrgraph.operators.pivot import RoundLimitExceeded, pivot_clustering
 from corrgraph.operators.seeding import min_neighbor_clustering
 from corrgraph.operators.verify import verify_matching
-from corrgraph.session import placed_by
+from corrgraph.session import kept_by, placed_by
 
 
 def prio(text: str) -> int:
@@ -106,3 +108,19 @@ def test_rows_placed_by_a_column_stay_where_they_are_in_joins_on_it(spark):
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert joined.count() == 1000
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_one_seed_compares_ends_without_moving_edges_to_priorities(spark, monkeypatch):
+    plans = []
+
+    def watched(df, column, parts):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept_by(df, column, parts)
+
+    monkeypatch.setattr(pivot, "kept_by", watched, raising=False)
+    edges = edges_of(spark, "1-2 2-3 3-4 4-5 5-1 5-5")
+    found = {r.vertex: r.cluster for r in pivot.pivot_clustering(edges).assignment.collect()}
+    assert len(plans) == 1 and "Join" not in plans[0]
+    orders = pivot.seeded_orders(edges, [0])
+    assert found == {r.vertex: r.cluster for r in pivot.pivot_starts(edges, [0], orders).assignment.collect()}
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
